@@ -88,3 +88,61 @@ basket_sums AS (
     SELECT h.tran_id, h.member_id, h.store_id, h.tran_dt, l.n_lines, l.basket_qty, l.basket_amt
     FROM tran_hdr h JOIN line_sums l ON h.tran_id = l.tran_id
 )"""
+
+
+def _int_text(c: str, sql_type: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS {sql_type}) END)"
+
+
+def _money_text(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]{{1,8}}([.][0-9]{{1,2}})?') "
+        f"THEN TRY_CAST({c} AS DECIMAL(10,2)) END)"
+    )
+
+
+# CTEs `typed_hdr` and `typed_dtl`: delivery text conformed to the stored types.
+TYPED_DELIVERIES_CTE = f"""
+hdr_text AS (
+    SELECT {clean('delivery')} AS delivery, {clean('tran_id')} AS tran_id,
+           {clean('store_id')} AS s, {clean('member_id')} AS m, {clean('tran_dt')} AS d
+    FROM daily_hdr
+),
+hdr_parsed AS (
+    SELECT *, {_int_text('s', 'INTEGER')} AS store_id, {_int_text('m', 'BIGINT')} AS member_id,
+           {parse_date('d')} AS tran_dt
+    FROM hdr_text
+),
+typed_hdr AS (
+    SELECT delivery, tran_id, store_id, member_id, tran_dt,
+           NOT (coalesce(length(tran_id) > 255, false)
+                OR (s IS NOT NULL AND store_id IS NULL)
+                OR (m IS NOT NULL AND member_id IS NULL)
+                OR (d IS NOT NULL AND tran_dt IS NULL)) AS conform_ok
+    FROM hdr_parsed
+),
+dtl_text AS (
+    SELECT {clean('delivery')} AS delivery, {clean('tran_id')} AS tran_id, {clean('product_id')} AS p,
+           {clean('qty')} AS q, {clean('amt')} AS a, {clean('tran_dt')} AS d
+    FROM daily_dtl
+),
+dtl_parsed AS (
+    SELECT *, {_int_text('p', 'BIGINT')} AS product_id, {_int_text('q', 'INTEGER')} AS qty,
+           {_money_text('a')} AS amt, {parse_date('d')} AS tran_dt
+    FROM dtl_text
+),
+typed_dtl AS (
+    SELECT delivery, tran_id, product_id, qty, amt, tran_dt,
+           NOT (coalesce(length(tran_id) > 255, false)
+                OR (p IS NOT NULL AND product_id IS NULL)
+                OR (q IS NOT NULL AND qty IS NULL)
+                OR (a IS NOT NULL AND amt IS NULL)
+                OR (d IS NOT NULL AND tran_dt IS NULL)) AS conform_ok
+    FROM dtl_parsed
+),
+mark AS (SELECT max(tran_dt) AS m FROM tran_hdr)"""
+
+
+def after_mark(c: str) -> str:
+    """SQL: dated after mark m (every dated row when m is NULL); needs CTE `mark`."""
+    return f"(CASE WHEN m IS NULL THEN {c} IS NOT NULL ELSE coalesce({c} > m, false) END)"
