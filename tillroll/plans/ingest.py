@@ -199,6 +199,22 @@ class BasketStore:
             df = df.where(~F.col("batch").isin(*exclude))
         return df
 
+    def appended_batches(self) -> set[str]:
+        """Names of deliveries with an appended partition, from the folder listing."""
+        names = set()
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for table in ("tran_hdr", "tran_dtl"):
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+            fs = p.getFileSystem(conf)
+            if not fs.exists(p):
+                continue
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("batch="):
+                    names.add(name[len("batch="):])
+        return names
+
     def hdr(self, exclude: list[str] | None = None) -> DataFrame:
         extra = self.appended("tran_hdr", exclude)
         return self.base_hdr if extra is None else self.base_hdr.unionByName(extra.select(*HDR_COLS))
@@ -358,12 +374,8 @@ class Ingestor:
             logged.setdefault(r["delivery"], []).append(r["status"])
         # Appended partitions without a log row belong to interrupted deliveries:
         # they are left out until re-applied, in order.
-        interrupted = set()
-        for table in ("tran_hdr", "tran_dtl"):
-            app = self.store.appended(table)
-            if app is not None:
-                interrupted |= {r[0] for r in app.select("batch").distinct().collect() if r[0] not in logged}
-        mark = self.store.hdr(exclude=sorted(interrupted)).agg(F.max("tran_dt")).first()[0]
+        interrupted = {b for b in self.store.appended_batches() if b not in logged}
+        mark = self._mark(log, sorted(interrupted))
         appended_headers = sum(int(r["headers_appended"] or 0) for r in log)
         outcomes, new_log = [], []
         for seq, d in enumerate(names):
@@ -388,6 +400,14 @@ class Ingestor:
         self.store.write_log(self.run, new_log)
         return outcomes
 
+    def _mark(self, log, interrupted):
+        """The mark: from the log when it has rows, else from the stored headers."""
+        if not log:
+            return self.store.hdr(exclude=interrupted).agg(F.max("tran_dt")).first()[0]
+        seen = [r["mark"] for r in log] + [r["latest_dt"] for r in log if r["status"] == "appended"]
+        seen = [m for m in seen if m is not None]
+        return max(seen) if seen else None
+
     def _dynamic_violations(self, flagged, d, mark, exclude, appended_headers, new_rows) -> int:
         """Conforming new rows breaking a rule that depends on earlier deliveries."""
         self._flush(flagged)
