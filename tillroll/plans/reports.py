@@ -199,3 +199,63 @@ def headers_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hdr.select("tran_id", "tran_dt").orderBy(
         F.col("tran_dt").asc_nulls_first(), F.col("tran_id").asc()
     )
+
+
+# ---------------------------------------------------------------- approximate money
+
+def _float_amt(df: DataFrame) -> DataFrame:
+    """Amounts stored as single-precision floats, summed in double precision."""
+    return df.withColumn("famt", F.col("amt").cast("float").cast("double"))
+
+
+def float_money(hdr: DataFrame, dtl: DataFrame, products_raw: DataFrame) -> DataFrame:
+    """The five reports over float money, rounded half to even, in one long table.
+
+    Columns: report, member_id, product_id, year, measure, value.  Comparing
+    it with the exact reports shows where float storage and tie rounding move
+    a reported figure.
+    """
+    lines = _float_amt(dtl.where(F.col("tran_id").isNotNull()))
+    per_basket = lines.groupBy("tran_id").agg(F.sum("famt").alias("famt"))
+    b = hdr.select("tran_id", "member_id", "tran_dt").join(per_basket, "tran_id", "inner")
+
+    def long(df, report, measure, value, member=None, product=None, year=None):
+        return df.select(
+            F.lit(report).alias("report"),
+            (member if member is not None else F.lit(None)).cast("bigint").alias("member_id"),
+            (product if product is not None else F.lit(None)).cast("bigint").alias("product_id"),
+            (year if year is not None else F.lit(None)).cast("int").alias("year"),
+            F.lit(measure).alias("measure"),
+            value.cast("double").alias("value"),
+        )
+
+    m_total = b.groupBy("member_id").agg(F.bround(F.sum("famt"), 2).alias("v"))
+    m_avg = b.groupBy("member_id").agg(F.bround(F.avg("famt"), 2).alias("v"), F.count(F.lit(1)).alias("n"))
+    m_year = b.groupBy("member_id", F.year("tran_dt").alias("y")).agg(F.sum("famt").alias("v"))
+    cat = catalogue(products_raw).select("product_id")
+    p = _float_amt(dtl).join(cat, "product_id", "inner").groupBy("product_id").agg(
+        F.bround(F.sum("famt"), 2).alias("total"),
+        F.sum("qty").alias("qty"),
+        F.bround(F.avg("famt"), 2).alias("avg"),
+        F.bround(F.avg("qty"), 2).alias("avg_qty"),
+    )
+    parts = [
+        long(m_total, "member_total_sales", "total_sale", F.col("v"), member=F.col("member_id")),
+        long(m_avg, "member_avg_basket", "avg_sale", F.col("v"), member=F.col("member_id")),
+        long(m_avg, "member_avg_basket", "num_trans", F.col("n"), member=F.col("member_id")),
+        long(m_year, "member_yearly_sales", "yearly_sales", F.col("v"), member=F.col("member_id"), year=F.col("y")),
+        long(p, "product_total_sales", "total_sale", F.col("total"), product=F.col("product_id")),
+        long(p, "product_total_sales", "total_qty_sold", F.col("qty"), product=F.col("product_id")),
+        long(p, "product_avg_sales", "avg_sale", F.col("avg"), product=F.col("product_id")),
+        long(p, "product_avg_sales", "avg_qty_sold", F.col("avg_qty"), product=F.col("product_id")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def float_money_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five sales reports with approximate float money and tie-to-even rounding."""
+    t = RetailTables(spark, tables_dir)
+    return float_money(t.hdr, t.dtl, t.products)
