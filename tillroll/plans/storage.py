@@ -43,10 +43,26 @@ def write_reports(spark: SparkSession, t: RetailTables, warehouse: Warehouse, na
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
-def write_by_date(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by their own ``tran_dt``, replacing only the dates present."""
+# Rows one task writes into one date folder before the date is split over more tasks.
+ROWS_PER_DATE_TASK = 4_000_000
+
+
+def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_TASK) -> None:
+    """Write rows partitioned by their own ``tran_dt``, replacing only the dates present.
+
+    The busiest date's row count (one small aggregate) sets how many tasks
+    share a date: rows are hash-partitioned on the date plus a salt below that
+    number, so every date is written in parallel and no task holds more than
+    about ``rows_per_task`` rows of one date.
+    """
+    busiest = df.groupBy("tran_dt").count().agg(F.max("count")).first()[0] or 0
+    tasks_per_date = max(1, -(-int(busiest) // rows_per_task))
+    keys = [F.col("tran_dt")]
+    if tasks_per_date > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date)))
     (
-        df.write.mode("overwrite")
+        df.repartition(*keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tran_dt")
         .parquet(path)
