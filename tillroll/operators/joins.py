@@ -18,3 +18,36 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def flag_membership(small: DataFrame, key: str, big: DataFrame, big_key: str, flag: str,
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` plus a boolean ``flag``: whether its ``key`` occurs in ``big[big_key]``.
+
+    Meant for a small batch (a delivery) checked against a large table (all
+    stored headers, all members).  When the batch has at most ``max_rows``
+    distinct keys (counted exactly), those keys are broadcast and the large
+    table is only scanned and filtered, never shuffled; only its matching keys
+    move.  Beyond the bound a shuffle join is planned instead.
+    """
+    keys = small.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    probe = big.select(F.col(big_key).alias("_k")).where(F.col("_k").isNotNull())
+    if keys.count() <= max_rows:
+        found = probe.join(F.broadcast(keys), "_k", "left_semi").distinct()
+    else:
+        found = probe.distinct()
+    found = found.select("_k", F.lit(True).alias(flag))
+    joined = small.join(found, small[key] == found["_k"], "left").drop("_k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def rows_matching(big: DataFrame, key: str, small_keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is among ``small_keys`` (a one-column frame named ``key``).
+
+    With at most ``max_rows`` distinct small keys (counted exactly) the keys
+    are broadcast, so ``big`` is scanned and filtered without a shuffle.
+    """
+    keys = small_keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() <= max_rows:
+        return big.join(F.broadcast(keys), key, "left_semi")
+    return big.join(keys, key, "left_semi")

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import flag_membership
 from tillroll.functions.text import clean_text, fails, parse_date, parse_integer, parse_money, too_long
 from tillroll.sources.tables import RetailTables
 
@@ -141,11 +142,10 @@ def skipped_rows(typed_hdr: DataFrame, typed_dtl: DataFrame, hdr: DataFrame, mar
         return df.where(cond).select("delivery", F.lit(kind).alias("kind"), "tran_id", "tran_dt")
 
     rows = skipped(typed_hdr, "header").unionByName(skipped(typed_dtl, "line"))
-    stored = hdr.select("tran_id", F.lit(True).alias("_stored")).where(F.col("tran_id").isNotNull())
-    flagged = rows.join(stored, "tran_id", "left")
+    flagged = flag_membership(rows, "tran_id", hdr, "tran_id", "_stored")
     reason = (
         F.when(F.col("tran_dt").isNull(), "undated")
-        .when(F.col("_stored").isNotNull(), "replay")
+        .when(F.col("_stored"), "replay")
         .otherwise("late")
     )
     return flagged.select("delivery", "kind", "tran_id", "tran_dt", reason.alias("reason"))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.operators.joins import flag_membership
 from tillroll.plans.deliveries import after_mark, conform_headers, conform_lines
 from tillroll.sources.tables import RetailTables
 from tillroll.sources.workspace import new_run_dir
@@ -91,13 +92,6 @@ def flag_delivery_rows(typed_hdr: DataFrame, typed_dtl: DataFrame, base_hdr: Dat
     basket id, an unknown member or product, or (for headers) an id already in
     the base table.  ``in_base`` tells a line whose basket is a base header.
     """
-    base_ids = base_hdr.select("tran_id", F.lit(True).alias("in_base")).where(F.col("tran_id").isNotNull())
-    known_members = members.select("member_id").where(F.col("member_id").isNotNull()).distinct().select(
-        "member_id", F.lit(True).alias("_mem")
-    )
-    known_products = products.select("product_id").where(F.col("product_id").isNotNull()).distinct().select(
-        "product_id", F.lit(True).alias("_prod")
-    )
     h = typed_hdr.select(
         "delivery", F.lit("header").alias("kind"), "tran_id", "store_id", "member_id",
         F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("int").alias("qty"),
@@ -107,17 +101,15 @@ def flag_delivery_rows(typed_hdr: DataFrame, typed_dtl: DataFrame, base_hdr: Dat
         "delivery", F.lit("line").alias("kind"), "tran_id", F.lit(None).cast("int").alias("store_id"),
         F.lit(None).cast("bigint").alias("member_id"), "product_id", "qty", "amt", "tran_dt", "conform_ok",
     )
-    rows = (
-        h.unionByName(d)
-        .join(base_ids, "tran_id", "left")
-        .join(known_members, "member_id", "left")
-        .join(known_products, "product_id", "left")
-    )
+    rows = h.unionByName(d)
+    rows = flag_membership(rows, "tran_id", base_hdr, "tran_id", "in_base")
+    rows = flag_membership(rows, "member_id", members, "member_id", "_mem")
+    rows = flag_membership(rows, "product_id", products, "product_id", "_prod")
     is_h = F.col("kind") == "header"
-    in_base = F.coalesce(F.col("in_base"), F.lit(False))
+    in_base = F.col("in_base")
     static_bad = F.col("tran_id").isNull() | F.when(
-        is_h, (F.col("member_id").isNotNull() & F.col("_mem").isNull()) | in_base
-    ).otherwise(F.col("product_id").isNotNull() & F.col("_prod").isNull())
+        is_h, (F.col("member_id").isNotNull() & ~F.col("_mem")) | in_base
+    ).otherwise(F.col("product_id").isNotNull() & ~F.col("_prod"))
     return rows.select(
         "delivery", "kind", "tran_id", "store_id", "member_id", "product_id", "qty", "amt", "tran_dt",
         "conform_ok", in_base.alias("in_base"), static_bad.alias("static_bad"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.operators.joins import rows_matching
 from tillroll.plans.deliveries import conform_headers, conform_lines
 from tillroll.plans.ingest import OUTCOME_COLUMNS, BasketStore, Ingestor
 from tillroll.plans.reports import total_sales_by_member
@@ -176,7 +177,8 @@ class DeliveryStream:
                 headers = headers.unionByName(all_hdr.select("tran_id", "member_id"))
             parts = []
             if new_l is not None:
-                parts.append(new_l.select("tran_id", "amt").join(headers, "tran_id", "inner"))
+                owners = rows_matching(headers, "tran_id", new_l.select("tran_id"))
+                parts.append(new_l.select("tran_id", "amt").join(owners, "tran_id", "inner"))
             if new_h is not None:
                 parts.append(
                     self._orphan_base_lines().select("tran_id", "amt").join(
