@@ -51,6 +51,7 @@ CASES = {
     "incremental_lines": (deliveries.incremental_lines, deliveries_sql.INCREMENTAL_LINES_SQL),
     "late_rows": (deliveries.late_rows, deliveries_sql.LATE_ROWS_SQL),
     "delivery_profile": (deliveries.delivery_profile, deliveries_sql.DELIVERY_PROFILE_SQL),
+    "delivery_arrival_lag": (deliveries.delivery_arrival_lag, deliveries_sql.DELIVERY_ARRIVAL_LAG_SQL),
     "generate_headers": (generate.generate_headers, generate_sql.GENERATE_HEADERS_SQL),
     "generate_lines": (generate.generate_lines, generate_sql.GENERATE_LINES_SQL),
 }

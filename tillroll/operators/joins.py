@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows).  Beyond the bound the frame is returned unmarked and Catalyst plans
-    a shuffle join, with adaptive execution free to re-plan at run time.
+    rows) of ``df``, or of ``bound_by`` when given: a frame known to have at
+    least as many rows (the raw table ``df`` was filtered or deduplicated
+    from), which is cheaper to count.  Beyond the bound the frame is returned
+    unmarked and Catalyst plans a shuffle join, with adaptive execution free
+    to re-plan at run time.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

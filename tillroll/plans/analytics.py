@@ -163,10 +163,10 @@ def size_distribution(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
     counts = per.groupBy(F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines")).agg(
         F.count(F.lit(1)).alias("baskets")
     )
-    # The total runs over the aggregated rows: one per basket size.
-    total = F.sum("baskets").over(Window.partitionBy())
+    n_headers = hdr.count()
+    share = F.col("baskets") / F.lit(float(n_headers) if n_headers else None)
     return counts.select(
-        "n_lines", F.col("baskets").cast("bigint").alias("baskets"), (F.col("baskets") / total).cast("double").alias("share")
+        "n_lines", F.col("baskets").cast("bigint").alias("baskets"), share.cast("double").alias("share")
     )
 
 

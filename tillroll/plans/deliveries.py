@@ -178,6 +178,21 @@ def profile_deliveries(typed_hdr: DataFrame, typed_dtl: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(typed_hdr: DataFrame) -> DataFrame:
+    """Per delivery and lag: headers dated that many days before the delivery's day.
+
+    The delivery's day comes from its name (``d`` followed by ``yyyyMMdd``);
+    undated headers and names without a day are left out.
+    """
+    day = F.try_to_date(F.regexp_extract(F.col("delivery"), r"^d([0-9]{8})$", 1), "yyyyMMdd")
+    dated = typed_hdr.select("delivery", day.alias("delivery_dt"), "tran_dt").where(
+        F.col("delivery_dt").isNotNull() & F.col("tran_dt").isNotNull()
+    )
+    return dated.groupBy("delivery", F.datediff("delivery_dt", "tran_dt").alias("lag_days")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("headers")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def typed_daily_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +234,11 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skipped_rows(conform_headers(t.daily_hdr), conform_lines(t.daily_dtl), t.hdr, mark_of(t.hdr))
 
 
+def delivery_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, how many headers are dated each number of days before its day."""
+    return arrival_lag(conform_headers(RetailTables(spark, tables_dir).daily_hdr))
+
+
 def delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: rows, baskets, date span, unconformable and repeated rows."""
     t = RetailTables(spark, tables_dir)

@@ -68,3 +68,15 @@ SELECT coalesce(h.delivery, d.delivery) AS delivery, coalesce(header_rows, 0) AS
        coalesce(repeated_headers, 0) AS repeated_headers
 FROM h FULL OUTER JOIN d ON h.delivery = d.delivery
 """
+
+DELIVERY_ARRIVAL_LAG_SQL = f"""
+WITH {TYPED_DELIVERIES_CTE},
+dated AS (
+    SELECT delivery, try_strptime(regexp_extract(delivery, '^d([0-9]{{8}})$', 1), '%Y%m%d')::DATE AS delivery_dt,
+           tran_dt
+    FROM typed_hdr
+)
+SELECT delivery, CAST(delivery_dt - tran_dt AS INTEGER) AS lag_days, count(*) AS headers
+FROM dated WHERE delivery_dt IS NOT NULL AND tran_dt IS NOT NULL
+GROUP BY ALL
+"""

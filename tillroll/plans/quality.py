@@ -75,7 +75,9 @@ def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str
 
 def foreign_key_report(tables: RetailTables) -> DataFrame:
     hdr, dtl = tables.hdr, tables.dtl
-    catalogue = broadcast_if_bounded(loaded_products(tables.products), CATALOGUE_BROADCAST_ROWS)
+    catalogue = broadcast_if_bounded(
+        loaded_products(tables.products), CATALOGUE_BROADCAST_ROWS, bound_by=tables.products
+    )
     return _union(
         [
             orphans(hdr, "member_id", loaded_members(tables.members), "member_id", "hdr_member"),
@@ -128,7 +130,7 @@ def type_report(tables: RetailTables) -> DataFrame:
 # ---------------------------------------------------------------- lines
 
 def pricing_rule_breaks(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
-    cat = broadcast_if_bounded(loaded_products(products_raw), CATALOGUE_BROADCAST_ROWS)
+    cat = broadcast_if_bounded(loaded_products(products_raw), CATALOGUE_BROADCAST_ROWS, bound_by=products_raw)
     joined = dtl.join(cat.select("product_id", "price", "max_qty"), "product_id", "inner")
     expected = (F.col("price") * F.col("qty")).cast("decimal(20,2)")
     rules = F.array_compact(

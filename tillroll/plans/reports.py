@@ -62,7 +62,7 @@ def lines_with_header(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
 
 def catalogue(products_raw: DataFrame) -> DataFrame:
     """The loaded catalogue, marked for broadcast when its size allows."""
-    return broadcast_if_bounded(loaded_products(products_raw), CATALOGUE_BROADCAST_ROWS)
+    return broadcast_if_bounded(loaded_products(products_raw), CATALOGUE_BROADCAST_ROWS, bound_by=products_raw)
 
 
 def lines_with_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
