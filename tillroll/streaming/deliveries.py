@@ -132,7 +132,7 @@ class DeliveryStream:
             T.StructField("tran_id", T.StringType()), T.StructField("tran_dt", T.DateType()),
             T.StructField("reason", T.StringType()),
         ])
-        return self.spark.read.schema(schema).parquet(f"{self.store.root}/audit")
+        return self.spark.read.schema(schema).parquet(f"{self.store.root}/audit").select(*schema.fieldNames())
 
     def _snapshot(self, name: str, batch_id: int):
         """Path of this batch's snapshot and of the latest earlier one (or None)."""
