@@ -92,11 +92,11 @@ def test_retry_after_failure_between_writes_equals_clean_run(spark):
     folder = make_folder(spark)
     root = new_run_dir(spark, "test-ingest")
     t = RetailTables(spark, folder)
-    # The line partition was written, then the job died before headers and log.
+    # An earlier attempt wrote its lines, then died before headers and log.
     partial = t.daily_dtl.select(F.lit("t8").alias("tran_id"), F.lit(11).cast("bigint").alias("product_id"),
                                  F.lit(2).alias("qty"), F.lit(D("2.50")).cast("decimal(10,2)").alias("amt"),
                                  F.lit(day("2023-01-03")).alias("tran_dt")).limit(1)
-    partial.write.mode("overwrite").parquet(f"{root}/tran_dtl/batch=d1")
+    partial.write.parquet(f"{root}/tran_dtl/batch=d1/attempt=died")
     store, [o] = run(spark, folder, root)
     assert o.status == "appended" and o.lines_appended == 2
     assert store.dtl().where(F.col("tran_id") == "t8").count() == 2

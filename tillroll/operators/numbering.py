@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 def number_by_key(df: DataFrame, key: str, workdir: str, partitions: int | None = None) -> DataFrame:
     """``df`` with ``idx`` = 0-based rank of the (unique) ``key``.
 
-    The range-partitioned rows are written to ``workdir`` once, so the
-    partition counts and the numbering read the same partitioning.
+    The range-partitioned rows are written once to ``workdir`` (a new folder),
+    so the partition counts and the numbering read the same partitioning.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, key).withColumn("_pid", F.spark_partition_id())
-    ranged.write.mode("overwrite").parquet(workdir)
+    ranged.write.mode("errorifexists").parquet(workdir)
     stored = spark.read.parquet(workdir)
     counts = sorted((r["_pid"], r["n"]) for r in stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = {}, 0

@@ -170,7 +170,7 @@ def colliding_descriptions(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _write(spark: SparkSession, tables_dir: str, df: DataFrame, table: str) -> DataFrame:
-    return Warehouse(spark, default_root(spark, tables_dir)).overwrite(df, table)
+    return Warehouse(spark, default_root(spark, tables_dir)).replace(df, table)
 
 
 def load_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ Rules, per delivery ``d`` and mark ``m`` (the latest stored header date):
 * Otherwise the new lines, then the new headers, are appended.
 
 Storage and recovery.  Stored headers and lines are a base table plus one
-partition per appended delivery (``<root>/tran_hdr/batch=<d>``).  Appending is
-an overwrite of the delivery's own partition, so repeating a write replaces
-exactly its own rows and never touches other data.  Lines are written before
-headers and the ingest log row after both: a delivery without a log row was
-interrupted, and is re-applied with its own partial partitions left out of
-the stored view and of the mark.  The log is append-only, one folder per run.
+folder per appended delivery and write attempt
+(``<root>/tran_hdr/batch=<d>/attempt=<a>``).  Lines are written before
+headers, and the ingest log row, written after both, names the attempt that
+counts: folders of an attempt that died before its log row are never read, and
+a retry simply writes a new attempt.  Nothing is overwritten or deleted, and
+the log is append-only, one folder per run.
 
 Only small metadata reaches the Spark driver: the mark, per-delivery counts of
 rows per date, and the counts of violations.
@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.operators.joins import flag_membership
 from tillroll.plans.deliveries import after_mark, conform_headers, conform_lines
+from tillroll.sources import versions
 from tillroll.sources.tables import RetailTables
 from tillroll.sources.workspace import new_run_dir
 
@@ -56,6 +57,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_headers", T.LongType()),
         T.StructField("new_lines", T.LongType()),
         T.StructField("violations", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -78,6 +80,7 @@ class Outcome:
     new_headers: int = 0
     new_lines: int = 0
     violations: int = 0
+    attempt: str | None = None
 
 
 # Most rows a side whose exact size is known may have to be broadcast.
@@ -166,66 +169,72 @@ class DeliveryFacts:
 
 
 class BasketStore:
-    """Stored headers and lines: a base table plus one partition per appended delivery."""
+    """Stored headers and lines: a base table plus one folder per appended delivery.
+
+    Only the attempt the ingest log names (or that this process has just
+    written and is about to log) is part of the table.
+    """
 
     def __init__(self, spark: SparkSession, base_hdr: DataFrame, base_dtl: DataFrame, root: str):
         self.spark = spark
         self.base_hdr = base_hdr.select(*HDR_COLS)
         self.base_dtl = base_dtl.select(*DTL_COLS)
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
+        self._log_rows: list | None = None
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def committed(self) -> dict[str, str]:
+        """Delivery -> attempt of every appended delivery."""
+        done = {r["delivery"]: r["attempt"] for r in self.log() if r["status"] == "appended" and r["attempt"]}
+        done.update(self._written)
+        return done
 
-    def appended(self, table: str, exclude: list[str] | None = None) -> DataFrame | None:
+    def appended(self, table: str) -> DataFrame | None:
         """Rows appended by deliveries, with their ``batch`` (delivery) column."""
         schema = schemas.TRAN_HDR if table == "tran_hdr" else schemas.TRAN_DTL
         path = f"{self.root}/{table}"
-        if not self._exists(path):
+        committed = self.committed()
+        if not committed or not versions.exists(self.spark, path):
             return None
-        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+        full = T.StructType(
+            schema.fields + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]
+        )
+        keys = [f"{d}/{a}" for d, a in committed.items()]
         df = self.spark.read.schema(full).parquet(path)
-        if exclude:
-            df = df.where(~F.col("batch").isin(*exclude))
-        return df
-
-    def appended_batches(self) -> set[str]:
-        """Names of deliveries with an appended partition, from the folder listing."""
-        names = set()
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for table in ("tran_hdr", "tran_dtl"):
-            p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-            fs = p.getFileSystem(conf)
-            if not fs.exists(p):
-                continue
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("batch="):
-                    names.add(name[len("batch="):])
-        return names
-
-    def hdr(self, exclude: list[str] | None = None) -> DataFrame:
-        extra = self.appended("tran_hdr", exclude)
+        df = df.where(F.concat_ws("/", "batch", "attempt").isin(*keys))
+        return df.drop("attempt")
+
+    def hdr(self) -> DataFrame:
+        extra = self.appended("tran_hdr")
         return self.base_hdr if extra is None else self.base_hdr.unionByName(extra.select(*HDR_COLS))
 
-    def dtl(self, exclude: list[str] | None = None) -> DataFrame:
-        extra = self.appended("tran_dtl", exclude)
+    def dtl(self) -> DataFrame:
+        extra = self.appended("tran_dtl")
         return self.base_dtl if extra is None else self.base_dtl.unionByName(extra.select(*DTL_COLS))
 
-    def append(self, d: str, headers: DataFrame, lines: DataFrame, n_headers: int, n_lines: int) -> None:
-        """Write a delivery's lines, then its headers, each replacing only its own partition."""
-        if n_lines:
-            lines.select(*DTL_COLS).write.mode("overwrite").parquet(f"{self.root}/tran_dtl/batch={d}")
-        if n_headers:
-            headers.select(*HDR_COLS).write.mode("overwrite").parquet(f"{self.root}/tran_hdr/batch={d}")
+    def append(self, rows: DataFrame, deliveries: list[str]) -> str:
+        """Write the given deliveries' lines, then their headers, as one new attempt.
+
+        ``rows`` holds flagged delivery rows already narrowed to what is
+        appended.  Returns the attempt id; the rows count once it is logged.
+        """
+        attempt = uuid.uuid4().hex
+        for kind, table, cols in (("line", "tran_dtl", DTL_COLS), ("header", "tran_hdr", HDR_COLS)):
+            (
+                rows.where(F.col("kind") == kind)
+                .select(*cols, F.col("delivery").alias("batch"), F.lit(attempt).alias("attempt"))
+                .write.mode("append")
+                .partitionBy("batch", "attempt")
+                .parquet(f"{self.root}/{table}")
+            )
+        for d in deliveries:
+            self._written[d] = attempt
+        return attempt
 
     def cut(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Write a derived table under the store and read it back (cuts the lineage)."""
-        path = f"{self.root}/{name}"
-        writer = df.write.mode("overwrite")
+        """Write a derived table to a new folder under the store and read it back (cuts the lineage)."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
@@ -237,10 +246,13 @@ class BasketStore:
         return T.StructType(LOG_SCHEMA.fields + [T.StructField("run", T.StringType())])
 
     def log(self) -> list:
-        path = f"{self.root}/ingest_log"
-        if not self._exists(path):
-            return []
-        return self.spark.read.schema(self._log_schema()).parquet(path).collect()
+        if self._log_rows is None:
+            path = f"{self.root}/ingest_log"
+            if not versions.exists(self.spark, path):
+                self._log_rows = []
+            else:
+                self._log_rows = self.spark.read.schema(self._log_schema()).parquet(path).collect()
+        return self._log_rows
 
     def log_frame(self, run: str) -> DataFrame:
         path = f"{self.root}/ingest_log"
@@ -252,6 +264,9 @@ class BasketStore:
             return
         rows = self.spark.createDataFrame([tuple(asdict(o).values()) for o in outcomes], LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/ingest_log/run={run}")
+        self._log_rows = None
+        for o in outcomes:
+            self._written.pop(o.delivery, None)
 
 
 def _bounded(df: DataFrame, known_rows: int) -> DataFrame:
@@ -330,7 +345,7 @@ class Ingestor:
         self.members = members
         self.products = products
         self.run = run or uuid.uuid4().hex
-        self._pending: list[tuple[str, dt.date | None]] = []
+        self._pending: list[Outcome] = []
 
     def prepare(self, typed_hdr: DataFrame, typed_dtl: DataFrame, name: str = "delivery_rows") -> DataFrame:
         """Flag and store the delivery rows once; later steps read them by delivery."""
@@ -340,19 +355,15 @@ class Ingestor:
     def _flush(self, flagged: DataFrame) -> None:
         if not self._pending:
             return
-        marks = self.store.spark.createDataFrame(self._pending, "delivery string, _mark date")
+        marks = self.store.spark.createDataFrame(
+            [(o.delivery, o.mark) for o in self._pending], "delivery string, _mark date"
+        )
         rows = flagged.join(F.broadcast(marks), "delivery", "inner").where(
             _after_col(F.col("tran_dt"), F.col("_mark"))
         )
-        for kind, table, cols in (("line", "tran_dtl", DTL_COLS), ("header", "tran_hdr", HDR_COLS)):
-            (
-                rows.where(F.col("kind") == kind)
-                .select(*cols, F.col("delivery").alias("batch"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(f"{self.store.root}/{table}")
-            )
+        attempt = self.store.append(rows, [o.delivery for o in self._pending])
+        for o in self._pending:
+            o.attempt = attempt
         self._pending = []
 
     def apply_all(self, flagged: DataFrame, names: list[str] | None = None) -> list[Outcome]:
@@ -364,10 +375,7 @@ class Ingestor:
         logged = {}
         for r in log:
             logged.setdefault(r["delivery"], []).append(r["status"])
-        # Appended partitions without a log row belong to interrupted deliveries:
-        # they are left out until re-applied, in order.
-        interrupted = {b for b in self.store.appended_batches() if b not in logged}
-        mark = self._mark(log, sorted(interrupted))
+        mark = self._mark(log)
         appended_headers = sum(int(r["headers_appended"] or 0) for r in log)
         outcomes, new_log = [], []
         for seq, d in enumerate(names):
@@ -379,28 +387,27 @@ class Ingestor:
                 continue
             facts.ensure(d)
             o = self._decide(seq, d, mark, facts, risks, flagged, "rejected" in logged.get(d, []),
-                             sorted(interrupted), appended_headers)
-            interrupted.discard(d)
+                             appended_headers)
             logged.setdefault(d, []).append(o.status)
             outcomes.append(o)
             new_log.append(o)
             if o.status == "appended":
-                self._pending.append((d, mark))
+                self._pending.append(o)
                 mark = o.latest_dt if mark is None else max(mark, o.latest_dt)
                 appended_headers += o.headers_appended
         self._flush(flagged)
         self.store.write_log(self.run, new_log)
         return outcomes
 
-    def _mark(self, log, interrupted):
+    def _mark(self, log):
         """The mark: from the log when it has rows, else from the stored headers."""
         if not log:
-            return self.store.hdr(exclude=interrupted).agg(F.max("tran_dt")).first()[0]
+            return self.store.hdr().agg(F.max("tran_dt")).first()[0]
         seen = [r["mark"] for r in log] + [r["latest_dt"] for r in log if r["status"] == "appended"]
         seen = [m for m in seen if m is not None]
         return max(seen) if seen else None
 
-    def _dynamic_violations(self, flagged, d, mark, exclude, appended_headers, new_rows) -> int:
+    def _dynamic_violations(self, flagged, d, mark, appended_headers, new_rows) -> int:
         """Conforming new rows breaking a rule that depends on earlier deliveries."""
         self._flush(flagged)
         new = flagged.where(
@@ -410,7 +417,7 @@ class Ingestor:
             F.sum((F.col("kind") == "header").cast("int")).alias("h"),
             F.sum(((F.col("kind") == "line") & ~F.col("in_base")).cast("int")).alias("l"),
         )
-        app = self.store.appended("tran_hdr", exclude)
+        app = self.store.appended("tran_hdr")
         if app is not None:
             ids = app.select("tran_id", F.lit(True).alias("_app")).where(F.col("tran_id").isNotNull())
             per_id = per_id.join(_bounded(ids, appended_headers), "tran_id", "left")
@@ -422,7 +429,7 @@ class Ingestor:
         ).otherwise(0)
         return int(per_id.agg(F.coalesce(F.sum(bad), F.lit(0))).first()[0])
 
-    def _decide(self, seq, d, mark, facts, risks, flagged, was_rejected, exclude, appended_headers) -> Outcome:
+    def _decide(self, seq, d, mark, facts, risks, flagged, was_rejected, appended_headers) -> Outcome:
         latest = facts.latest(d)
         gate = _is_after(latest, mark)
         skipped = facts.count(d, "header", mark, False) + facts.count(d, "line", mark, False)
@@ -437,7 +444,7 @@ class Ingestor:
         static = facts.count(d, "header", mark, True, 2) + facts.count(d, "line", mark, True, 2)
         dynamic = 0
         if risks.risky(d, mark):
-            dynamic = self._dynamic_violations(flagged, d, mark, exclude, appended_headers, new_h + new_l)
+            dynamic = self._dynamic_violations(flagged, d, mark, appended_headers, new_h + new_l)
         o.violations = facts.bad_rows(d) + static + dynamic
         if o.violations:
             o.status = "rejected"

@@ -4,9 +4,9 @@ Parents before children: declare the namespace and five typed tables, load
 members, products and stores, derive headers from the loaded members and
 stores, then lines from the stored headers and loaded products.  Each table is
 checked (keys, references, text lengths) before it is written; a failed check
-stops the setup before anything further is written.  Every step overwrites
-its table whole with rows that depend only on the inputs and the seed, so
-running setup again leaves the same tables.
+stops the setup before anything further is written.  Every step replaces its
+table whole (as a new version) with rows that depend only on the inputs and
+the seed, so running setup again leaves tables with the same rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tillroll.plans.dimensions import loaded_members, loaded_products, loaded_st
 from tillroll.plans.quality import key_violations, orphans
 from tillroll.sources.tables import RetailTables
 from tillroll.sources.warehouse import Warehouse, default_root
+from tillroll.sources.workspace import new_run_dir
 
 NAMESPACE = "retail"
 
@@ -52,20 +53,20 @@ def build(spark: SparkSession, t: RetailTables, warehouse: Warehouse, seed: int
     warehouse.declare(namespace)
     member = loaded_members(t.members)
     check_before_write(member, "member", "member_id")
-    member = warehouse.overwrite(member, "member")
+    member = warehouse.replace(member, "member")
     product = loaded_products(t.products)
     check_before_write(product, "product", "product_id")
-    product = warehouse.overwrite(product, "product")
+    product = warehouse.replace(product, "product")
     store = loaded_stores(t.stores)
     check_before_write(store, "store", "store_id")
-    store = warehouse.overwrite(store, "store")
+    store = warehouse.replace(store, "store")
 
-    hdr = generate.headers(spark, member, store, warehouse.path("_work/headers"), seed)
+    hdr = generate.headers(spark, member, store, new_run_dir(spark, "setup_numbering"), seed)
     check_before_write(hdr, "tran_hdr", "tran_id", [("member_id", member, "member_id")])
-    hdr = warehouse.overwrite(hdr, "tran_hdr")
-    dtl = generate.lines(hdr, product, warehouse.path("_work/lines"), seed)
+    hdr = warehouse.replace(hdr, "tran_hdr")
+    dtl = generate.lines(hdr, product, new_run_dir(spark, "setup_numbering"), seed)
     check_before_write(dtl, "tran_dtl", None, [("tran_id", hdr, "tran_id"), ("product_id", product, "product_id")])
-    dtl = warehouse.overwrite(dtl, "tran_dtl")
+    dtl = warehouse.replace(dtl, "tran_dtl")
 
     counts = []
     for table in ("member", "product", "store", "tran_hdr", "tran_dtl"):

@@ -1,8 +1,10 @@
 """Writing stored tables: the report tables and date-partitioned fact storage.
 
 Date partitions let date filters prune whole folders and let a rewrite of a
-date window replace only that window: writes use dynamic partition overwrite
-by path, which replaces exactly the partitions present in the written rows.
+date window replace only that window.  Each write adds a new version holding
+the dates it wrote (``<path>/v=<version>/tran_dt=<day>``); a reader takes, for
+every date, the newest finished version that has it.  Dates a write does not
+touch keep their older version, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.plans import reports
+from tillroll.sources import versions
 from tillroll.sources.tables import RetailTables
 from tillroll.sources.warehouse import Warehouse, default_root
 from tillroll.sources.workspace import new_run_dir
@@ -32,12 +36,12 @@ def write_reports(spark: SparkSession, t: RetailTables, warehouse: Warehouse, na
     """Compute and store each report whole; return (report_name, row_count) read back."""
     rows = []
     for name, build in SALES_REPORTS.items():
-        stored = warehouse.overwrite(build(t), f"reports/{name}")
+        stored = warehouse.replace(build(t), f"reports/{name}")
         if namespace:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{warehouse.path('reports/' + name)}'"
-            )
+            location = warehouse.current(f"reports/{name}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{location}'")
             spark.catalog.refreshTable(f"{namespace}.{name}")
         rows.append((name, stored.count()))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
@@ -48,7 +52,7 @@ ROWS_PER_DATE_TASK = 4_000_000
 
 
 def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_TASK) -> None:
-    """Write rows partitioned by their own ``tran_dt``, replacing only the dates present.
+    """Write rows partitioned by their own ``tran_dt`` as a new version of ``path``.
 
     The busiest date's row count (one small aggregate) sets how many tasks
     share a date: rows are hash-partitioned on the date plus a salt below that
@@ -60,18 +64,31 @@ def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_T
     keys = [F.col("tran_dt")]
     if tasks_per_date > 1:
         keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date)))
-    (
-        df.repartition(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tran_dt")
-        .parquet(path)
-    )
+    df.repartition(*keys).write.mode("errorifexists").partitionBy("tran_dt").parquet(versions.new_version(path))
+
+
+_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_by_date(spark: SparkSession, path: str, schema) -> DataFrame:
+    """For every date, the rows of the newest finished version holding that date."""
     cols = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    newest: dict[str, str] = {}
+    for version in versions.committed_versions(spark, path):
+        for folder in versions.sub_folders(spark, version):
+            if folder.startswith("tran_dt="):
+                newest[folder] = version.rsplit("/", 1)[1]
+    if not newest:
+        return spark.createDataFrame([], schema)
+    keys = [f"{v}/{d}" for d, v in newest.items()]
+    full = T.StructType(
+        [f for f in schema.fields if f.name != "tran_dt"]
+        + [T.StructField("v", T.StringType()), T.StructField("tran_dt", T.DateType())]
+    )
+    day_text = F.coalesce(F.date_format("tran_dt", "yyyy-MM-dd"), F.lit(_NULL_DATE))
+    rows = spark.read.schema(full).parquet(path)
+    rows = rows.where(F.concat(F.lit("v="), F.col("v"), F.lit("/tran_dt="), day_text).isin(*keys))
+    return rows.select(*cols)
 
 
 def rewrite_window(spark: SparkSession, source: DataFrame, path: str, start: dt.date, end: dt.date) -> None:

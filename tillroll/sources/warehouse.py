@@ -1,9 +1,9 @@
 """A folder of stored retail tables, optionally declared in the Spark catalog.
 
-Each table is Parquet under ``<root>/<table>``.  Whole-table loads overwrite
-by path, so running a load twice leaves the same files.  Ingestion appends
-each delivery as its own ``batch=<name>`` partition, so repeating a delivery
-rewrites only its own files (see :mod:`tillroll.plans.ingest`).
+Each table is Parquet under ``<root>/<table>``, written once per load as a new
+version (:mod:`tillroll.sources.versions`); readers and the catalog follow the
+newest finished version, so loading the same input twice leaves a table with
+the same rows and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
+from tillroll.sources import versions
 from tillroll.sources.workspace import shared_root
 
 # Stored retail tables and their schemas, parents before children.
@@ -39,33 +40,41 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def current(self, table: str) -> str | None:
+        """Folder of the table's newest finished version."""
+        return versions.latest_version(self.spark, self.path(table))
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def overwrite(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace a whole table and return it read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        return self.current(table) is not None
+
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace a whole table by writing a new version; return it read back."""
+        df.write.mode("errorifexists").parquet(versions.new_version(self.path(table)))
         return self.read(table)
 
     def read(self, table: str, schema=None) -> DataFrame:
+        path = self.current(table)
+        if path is None:
+            raise FileNotFoundError(f"table {table} has no finished version under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader.parquet(path)
 
     def declare(self, namespace: str) -> None:
         """Declare the namespace and its five typed tables if absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         for table, schema in STORED.items():
             cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            location = self.current(table)
+            if location is None:
+                location = versions.new_version(self.path(table))
+                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({cols}) "
-                f"USING parquet LOCATION '{self.path(table)}'"
+                f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({cols}) USING parquet LOCATION '{location}'"
             )
 
     def refresh(self, namespace: str, table: str) -> None:
+        """Point the catalog table at the newest version and drop cached file lists."""
+        self.spark.sql(f"ALTER TABLE {namespace}.{table} SET LOCATION '{self.current(table)}'")
         self.spark.catalog.refreshTable(f"{namespace}.{table}")

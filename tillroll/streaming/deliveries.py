@@ -11,8 +11,9 @@ as batch ingestion, so stream and batch results are the same.
 Progress is the stream checkpoint plus the ingest log.  A replayed micro-batch
 finds its deliveries logged under the stream's run and skips them; a
 delivery interrupted mid-write has partitions but no log row and is re-applied.
-Every maintained output is a snapshot folder per micro-batch id, rebuilt from
-the previous snapshot, so replaying a micro-batch rewrites identical files.
+Every maintained output is a snapshot per micro-batch id, rebuilt from the
+previous snapshot and written once as a new version, so replaying a
+micro-batch adds an identical version and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -28,20 +29,12 @@ from tillroll.operators.joins import rows_matching
 from tillroll.plans.deliveries import conform_headers, conform_lines
 from tillroll.plans.ingest import OUTCOME_COLUMNS, BasketStore, Ingestor
 from tillroll.plans.reports import total_sales_by_member
+from tillroll.sources import versions
 
 RAW_HDR = schemas.DAILY_HDR
 RAW_DTL = schemas.DAILY_DTL
 
 
-def _fs_list(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
-
 class DeliveryStream:
     """A restartable stream that ingests landed deliveries into a :class:`BasketStore`.
 
@@ -124,7 +117,7 @@ class DeliveryStream:
             .otherwise("late")
         )
         out = rows.where(~kept).select("delivery", "kind", "tran_id", "tran_dt", reason.alias("reason"))
-        out.write.mode("overwrite").parquet(f"{self.store.root}/audit/b={batch_id}")
+        out.write.mode("errorifexists").parquet(versions.new_version(f"{self.store.root}/audit/b={batch_id}"))
 
     def audit(self) -> DataFrame:
         schema = T.StructType([
@@ -132,18 +125,32 @@ class DeliveryStream:
             T.StructField("tran_id", T.StringType()), T.StructField("tran_dt", T.DateType()),
             T.StructField("reason", T.StringType()),
         ])
-        return self.spark.read.schema(schema).parquet(f"{self.store.root}/audit").select(*schema.fieldNames())
+        paths = self._batches("audit").values()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def _batches(self, name: str) -> dict[int, str]:
+        """Micro-batch id -> newest finished version of that batch's snapshot."""
+        out = {}
+        base = f"{self.store.root}/{name}"
+        for folder in versions.sub_folders(self.spark, base):
+            if folder.startswith("b="):
+                latest = versions.latest_version(self.spark, f"{base}/{folder}")
+                if latest is not None:
+                    out[int(folder[2:])] = latest
+        return out
 
     def _snapshot(self, name: str, batch_id: int):
-        """Path of this batch's snapshot and of the latest earlier one (or None)."""
-        done = [int(n.split("=")[1]) for n in _fs_list(self.spark, f"{self.store.root}/{name}") if n.startswith("b=")]
+        """A new version path for this batch's snapshot, and the latest earlier snapshot (or None)."""
+        done = self._batches(name)
         earlier = [b for b in done if b < batch_id]
-        prev = f"{self.store.root}/{name}/b={max(earlier)}" if earlier else None
-        return f"{self.store.root}/{name}/b={batch_id}", prev
+        prev = done[max(earlier)] if earlier else None
+        return versions.new_version(f"{self.store.root}/{name}/b={batch_id}"), prev
 
     def latest(self, name: str) -> DataFrame | None:
-        done = [int(n.split("=")[1]) for n in _fs_list(self.spark, f"{self.store.root}/{name}") if n.startswith("b=")]
-        return self.spark.read.parquet(f"{self.store.root}/{name}/b={max(done)}") if done else None
+        done = self._batches(name)
+        return self.spark.read.parquet(done[max(done)]) if done else None
 
     def _new_rows(self, appended: list[str]):
         hdr = self.store.appended("tran_hdr")
@@ -154,14 +161,13 @@ class DeliveryStream:
 
     def _orphan_base_lines(self) -> DataFrame:
         """Base lines whose basket is not a base header: they join headers appended later."""
-        path = f"{self.store.root}/orphan_base_lines"
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        table = f"{self.store.root}/orphan_base_lines"
+        if versions.latest_version(self.spark, table) is None:
             orphans = self.store.base_dtl.where(F.col("tran_id").isNotNull()).join(
                 self.store.base_hdr.select("tran_id"), "tran_id", "left_anti"
             )
-            orphans.write.mode("overwrite").parquet(path)
+            orphans.write.mode("errorifexists").parquet(versions.new_version(table))
+        path = versions.latest_version(self.spark, table)
         return self.spark.read.schema(schemas.TRAN_DTL).parquet(path)
 
     def _member_totals(self, appended: list[str], batch_id: int) -> None:
@@ -202,7 +208,7 @@ class DeliveryStream:
                     .alias("total_sale"),
                 )
                 base = merged
-        base.select("member_id", "total_sale").write.mode("overwrite").parquet(path)
+        base.select("member_id", "total_sale").write.mode("errorifexists").parquet(path)
 
     def _store_days(self, appended: list[str], batch_id: int) -> None:
         """Per appended basket: its lines so far; per store and day: the baskets with lines."""
@@ -235,7 +241,7 @@ class DeliveryStream:
                     .cast("decimal(20,2)")
                     .alias("sales"),
                 )
-        state.write.mode("overwrite").parquet(path)
+        state.write.mode("errorifexists").parquet(path)
 
     def store_days(self) -> DataFrame:
         state = self.latest("basket_state")
