@@ -102,3 +102,19 @@ def test_exact_mean_with_large_count(spark):
     ).first()
     assert row["m"] == D("0.00")
     assert row["neg"] == D("-0.03")
+
+
+def test_float_money_stays_within_a_cent_of_exact(spark, data_root):
+    from tillroll.sources.tables import RetailTables
+
+    t = RetailTables(spark, f"{data_root}/sf0.001")
+    approx = {
+        r["member_id"]: r["value"]
+        for r in reports.float_money(t.hdr, t.dtl, t.products)
+        .where("report = 'member_total_sales'")
+        .collect()
+    }
+    exact = {r["member_id"]: r["total_sale"] for r in reports.total_sales_by_member(t.hdr, t.dtl).collect()}
+    assert approx.keys() == exact.keys()
+    for k, v in exact.items():
+        assert abs(approx[k] - float(v)) <= 0.011

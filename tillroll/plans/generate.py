@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.draw import draw, keyed_hash
+from tillroll.functions.draw import draw
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.numbering import number_by_key
 from tillroll.plans.analytics import calendar
@@ -109,11 +109,6 @@ def lines(hdr: DataFrame, catalogue: DataFrame, workdir: str, seed: int = DEFAUL
     return priced.select("tran_id", F.col("product_id").cast("bigint"), "qty", amt.cast("decimal(10,2)").alias("amt"), "tran_dt")
 
 
-def volume_hash_sql_key() -> str:
-    """How a draw's key text is built, for engines that recompute draws."""
-    return "seed:purpose:key"
-
-
 def generate_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible header table from the calendar, the members and the stores (seed 42)."""
     from tillroll.sources.tables import RetailTables
@@ -129,6 +124,3 @@ def generate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = RetailTables(spark, tables_dir)
     return lines(t.hdr, loaded_products(t.products), new_run_dir(spark, "generate_lines"))
-
-
-__all__ = ["keyed_hash", "draw", "headers", "lines", "expand", "daily_volume", "generate_headers", "generate_lines"]

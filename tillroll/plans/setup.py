@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.functions.text import too_long
 from tillroll.plans import generate
 from tillroll.plans.dimensions import loaded_members, loaded_products, loaded_stores
@@ -79,6 +78,3 @@ def retail_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the retail store from the raw member, product and store files (seed 42)."""
     t = RetailTables(spark, tables_dir)
     return build(spark, t, Warehouse(spark, default_root(spark, tables_dir)))
-
-
-__all__ = ["build", "retail_setup", "check_before_write", "schemas"]
