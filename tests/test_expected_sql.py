@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL returns, on clean and odd tables."""
+"""Every query with expected-result SQL returns what the SQL returns, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ def _ordered(sql: str) -> bool:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     fn, sql = CASES[name]
     path = f"{data_root}/{folder}"
     df = fn(spark, path)

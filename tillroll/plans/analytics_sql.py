@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the exact sales analytics."""
+"""Expected-result SQL (DuckDB) for the exact sales analytics."""
 
 from tillroll.plans.sql_parts import BASKET_SUMS_CTE, CATALOGUE_CTE, LOADED_MEMBERS_CTE, half_up
 

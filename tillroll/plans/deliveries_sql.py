@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for conforming deliveries and judging them against the mark."""
+"""Expected-result SQL (DuckDB) for conforming deliveries and judging them against the mark."""
 
 from tillroll.plans.sql_parts import TYPED_DELIVERIES_CTE, after_mark
 

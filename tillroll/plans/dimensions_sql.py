@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dimension loads and dimension checks."""
+"""Expected-result SQL (DuckDB) for the dimension loads and dimension checks."""
 
 from tillroll.plans.sql_parts import CATALOGUE_CTE, LOADED_MEMBERS_CTE, present
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the generated tables, recomputing every keyed draw."""
+"""Expected-result SQL (DuckDB) for the generated tables, recomputing every keyed draw."""
 
 from tillroll.plans.generate import DEFAULT_SEED, run_time_text
 from tillroll.plans.sql_parts import CATALOGUE_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the integrity checks."""
+"""Expected-result SQL (DuckDB) for the integrity checks."""
 
 from tillroll.plans.sql_parts import (
     CATALOGUE_CTE,

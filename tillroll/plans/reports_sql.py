@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the sales reports and their shared inputs."""
+"""Expected-result SQL (DuckDB) for the sales reports and their shared inputs."""
 
 from tillroll.plans.sql_parts import BASKET_SUMS_CTE, CATALOGUE_CTE, half_up
 

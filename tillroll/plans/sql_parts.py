@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL that states what the jobs return.
+"""Shared fragments of the expected-result SQL that states what the jobs return.
 
-The reference SQL runs in DuckDB over the raw tables registered as views under
+This SQL runs in DuckDB over the raw tables registered as views under
 their own names.  It is written independently of the Spark plans, row by row
 from each job's definition, and the tests compare the two.
 """
