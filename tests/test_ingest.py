@@ -161,20 +161,26 @@ def brute_force(con):
         nh = [r for r in h if new(r[3])]
         nl = [r for r in lines if new(r[3])]
         skipped = len(h) + len(lines) - len(nh) - len(nl)
-        status, ha, la = "closed", 0, 0
+        status, ha, la, violations = "closed", 0, 0, 0
         if gate:
             ids = [r[1] for r in nh]
-            bad = any(not r[4] for r in h + lines)
-            bad |= any(i is None or ids.count(i) > 1 or i in stored for i in ids)
-            bad |= any(r[2] is not None and r[2] not in members for r in nh)
-            bad |= any(r[2] is not None and r[2] not in products for r in nl)
-            bad |= any(r[1] not in stored and r[1] not in ids for r in nl)
-            if bad:
+            bad_rows = sum(1 for r in h + lines if not r[4])
+            broken = [
+                r for r in nh if r[4] and (
+                    r[1] is None or ids.count(r[1]) > 1 or r[1] in stored
+                    or (r[2] is not None and r[2] not in members))
+            ] + [
+                r for r in nl if r[4] and (
+                    (r[2] is not None and r[2] not in products)
+                    or r[1] is None or (r[1] not in stored and r[1] not in ids))
+            ]
+            violations = bad_rows + len(broken)
+            if violations:
                 status = "rejected"
             else:
                 status, ha, la = "appended", len(nh), len(nl)
                 stored |= set(ids)
-        out[d] = (mark, gate, status, ha, la, skipped)
+        out[d] = (mark, latest, gate, status, ha, la, skipped, len(nh), len(nl), violations)
         if status == "appended":
             mark = latest if mark is None else max(mark, latest)
     return out
@@ -183,7 +189,16 @@ def brute_force(con):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sequence_matches_brute_force(spark, data_root, folder):
     path = f"{data_root}/{folder}"
-    got = {r["delivery"]: (r["mark"], r["gate_open"], r["status"], r["headers_appended"], r["lines_appended"],
-                           r["rows_skipped"])
-           for r in ingest.ingest_all_deliveries(spark, path).collect()}
+    t = RetailTables(spark, path)
+    store = ingest.BasketStore(spark, t.hdr, t.dtl, new_run_dir(spark, "test-ingest"))
+    ing = ingest.Ingestor(store, t.members.select("member_id"), t.products.select("product_id"))
+    flagged = ing.prepare(deliveries.conform_headers(t.daily_hdr), deliveries.conform_lines(t.daily_dtl))
+    got = {
+        o.delivery: (o.mark, o.latest_dt, o.gate_open, o.status, o.headers_appended, o.lines_appended,
+                     o.rows_skipped, o.new_headers, o.new_lines, o.violations)
+        for o in ing.apply_all(flagged)
+    }
     assert got == brute_force(duck(path))
+    expected_rows = t.hdr.count() + sum(v[4] for v in got.values())
+    assert store.hdr().count() == expected_rows
+    assert store.hdr().select("tran_id").distinct().count() == expected_rows

@@ -410,12 +410,14 @@ class Ingestor:
     def _dynamic_violations(self, flagged, d, mark, appended_headers, new_rows) -> int:
         """Conforming new rows breaking a rule that depends on earlier deliveries."""
         self._flush(flagged)
-        new = flagged.where(
-            (F.col("delivery") == d) & after_mark(F.col("tran_dt"), mark) & F.col("conform_ok") & ~F.col("static_bad")
-        ).select("tran_id", "kind", "in_base")
+        new = flagged.where((F.col("delivery") == d) & after_mark(F.col("tran_dt"), mark)).select(
+            "tran_id", "kind", "in_base", (F.col("conform_ok") & ~F.col("static_bad")).alias("ok")
+        )
+        is_h = F.col("kind") == "header"
         per_id = _bounded(new, new_rows).groupBy("tran_id").agg(
-            F.sum((F.col("kind") == "header").cast("int")).alias("h"),
-            F.sum(((F.col("kind") == "line") & ~F.col("in_base")).cast("int")).alias("l"),
+            F.sum(is_h.cast("int")).alias("h_all"),
+            F.sum((is_h & F.col("ok")).cast("int")).alias("h"),
+            F.sum((~is_h & F.col("ok") & ~F.col("in_base")).cast("int")).alias("l"),
         )
         app = self.store.appended("tran_hdr")
         if app is not None:
@@ -424,8 +426,8 @@ class Ingestor:
         else:
             per_id = per_id.withColumn("_app", F.lit(None).cast("boolean"))
         stored = F.col("_app").isNotNull()
-        bad = F.when(stored | (F.col("h") > 1), F.col("h")).otherwise(0) + F.when(
-            ~stored & (F.col("h") == 0), F.col("l")
+        bad = F.when(stored | (F.col("h_all") > 1), F.col("h")).otherwise(0) + F.when(
+            ~stored & (F.col("h_all") == 0), F.col("l")
         ).otherwise(0)
         return int(per_id.agg(F.coalesce(F.sum(bad), F.lit(0))).first()[0])
 
