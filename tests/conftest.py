@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 RAW_TABLES = ("stores", "products", "members", "tran_hdr", "tran_dtl", "daily_hdr", "daily_dtl")
 
 
+def table_folders() -> list[str]:
+    """The small clean tables, plus the copy with odd rows when it is present."""
+    root = os.environ["TEST_DATA_DIR"]
+    return ["sf0.001"] + (["odd"] if os.path.isdir(f"{root}/odd") else [])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, same_multiset
+from conftest import duck, rows_of, same_multiset, table_folders
 from tillroll.plans import (
     analytics,
     analytics_sql,
@@ -71,7 +71,7 @@ def _ordered(sql: str) -> bool:
     return "ORDER BY" in s and s.rfind("ORDER BY") > s.rfind(")")
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", table_folders())
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql(spark, data_root, folder, name):
     fn, sql = CASES[name]

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, write_tables
+from conftest import duck, table_folders, write_tables
 from tillroll.plans import deliveries, ingest
 from tillroll.plans.sql_parts import TYPED_DELIVERIES_CTE
 from tillroll.sources.tables import RetailTables
@@ -186,7 +186,7 @@ def brute_force(con):
     return out
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", table_folders())
 def test_sequence_matches_brute_force(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     t = RetailTables(spark, path)

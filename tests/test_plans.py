@@ -27,3 +27,8 @@ def test_lines_are_summed_per_basket_before_the_join(spark, data_root):
     text = plan(reports.member_total_sales(spark, f"{data_root}/sf0.001"))
     # a partial aggregate sits directly on the line scan, before any exchange
     assert "partial_sum" in text
+
+
+def test_lines_meet_the_catalogue_through_a_broadcast(spark, data_root):
+    text = plan(reports.product_lines(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import table_folders
 from tillroll import schemas
 from tillroll.plans import storage
 from tillroll.sources.tables import RetailTables
@@ -13,7 +14,7 @@ from tillroll.sources.workspace import new_run_dir
 
 
 def test_window_rewrite_replaces_only_its_partitions(spark, data_root):
-    t = RetailTables(spark, f"{data_root}/odd")
+    t = RetailTables(spark, f"{data_root}/{table_folders()[-1]}")
     root = new_run_dir(spark, "test-dates")
     path = f"{root}/tran_hdr"
     storage.write_by_date(t.hdr, path)
