@@ -58,6 +58,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_lines", T.LongType()),
         T.StructField("violations", T.LongType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("origin", T.StringType()),
     ]
 )
 
@@ -81,6 +82,7 @@ class Outcome:
     new_lines: int = 0
     violations: int = 0
     attempt: str | None = None
+    origin: str | None = None
 
 
 # Most rows a side whose exact size is known may have to be broadcast.
@@ -345,6 +347,8 @@ class Ingestor:
         self.members = members
         self.products = products
         self.run = run or uuid.uuid4().hex
+        # Which caller step applied a delivery (a stream's micro-batch id), kept in the log.
+        self.origin: str | None = None
         self._pending: list[Outcome] = []
 
     def prepare(self, typed_hdr: DataFrame, typed_dtl: DataFrame, name: str = "delivery_rows") -> DataFrame:
@@ -437,7 +441,8 @@ class Ingestor:
         skipped = facts.count(d, "header", mark, False) + facts.count(d, "line", mark, False)
         new_h = facts.count(d, "header", mark, True)
         new_l = facts.count(d, "line", mark, True)
-        o = Outcome(seq, d, mark, latest, gate, "closed", rows_skipped=skipped, new_headers=new_h, new_lines=new_l)
+        o = Outcome(seq, d, mark, latest, gate, "closed", rows_skipped=skipped, new_headers=new_h, new_lines=new_l,
+                    origin=self.origin)
         if was_rejected:
             o.status = "rejected"
             return o

@@ -74,8 +74,16 @@ class DeliveryStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         names = sorted(r[0] for r in batch.select("delivery").distinct().collect() if r[0] is not None)
+        # A delivery applied by an earlier micro-batch that lands again changes nothing;
+        # a replay of this micro-batch redoes its own deliveries' outputs.
+        earlier = {
+            r["delivery"] for r in self.store.log()
+            if r["run"] == self.ingestor.run and r["origin"] != str(batch_id)
+        }
+        names = [n for n in names if n not in earlier]
         if not names:
             return
+        self.ingestor.origin = str(batch_id)
         hdr = self.spark.read.schema(RAW_HDR).parquet(f"{self.landing}/hdr").where(F.col("delivery").isin(*names))
         dtl = self.spark.read.schema(RAW_DTL).parquet(f"{self.landing}/dtl").where(F.col("delivery").isin(*names))
         flagged = self.ingestor.prepare(conform_headers(hdr), conform_lines(dtl), name=f"delivery_rows/b={batch_id}")
