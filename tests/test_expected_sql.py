@@ -59,7 +59,7 @@ for _name in [
     "product_rank_in_category", "top_products_per_store", "basket_size_distribution", "product_pair_counts",
     "idle_members", "unsold_products", "home_store_share", "anonymous_basket_share", "store_yearly_sales",
     "category_yearly_sales", "monthly_sales", "daily_sales_calendar", "weekday_weekend_sales",
-    "member_activity_span", "member_rfm", "member_yoy_sales", "member_running_spend",
+    "member_activity_span", "member_rfm", "member_yoy_sales", "member_churn_risk", "member_running_spend",
     "registration_cohort_sales", "member_profile", "store_daily_sales", "member_category_preference",
     "product_repeat_rate", "new_vs_returning_monthly", "sales_reconciliation",
 ]:

@@ -28,6 +28,9 @@ CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
 # Reference date of recency in the RFM report.
 RFM_AS_OF = dt.date(2025, 1, 1)
+# A member is at risk of lapsing when the days since the last basket exceed
+# this many times the member's mean gap between active days.
+LAPSE_FACTOR = 2.0
 # Products listed per store in the best-seller report.
 TOP_PRODUCTS_K = 10
 # Fewest baskets a product pair needs to be reported.
@@ -361,6 +364,30 @@ def rfm(hdr: DataFrame, dtl: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame
     )
 
 
+def lapse_risk(hdr: DataFrame, as_of: dt.date = RFM_AS_OF, factor: float = LAPSE_FACTOR) -> DataFrame:
+    """Members whose silence since the last basket is long for their own rhythm.
+
+    The mean gap between a member's active days is (last - first) / (active
+    days - 1): plain aggregates, so no per-member window or sort is needed
+    however many baskets one member holds.
+    """
+    dated = hdr.where(F.col("member_id").isNotNull() & (F.col("tran_dt") < F.lit(as_of)))
+    per = dated.groupBy("member_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("baskets"),
+        F.count_distinct("tran_dt").cast("bigint").alias("active_days"),
+        F.min("tran_dt").alias("_first"),
+        F.max("tran_dt").alias("last_dt"),
+    ).where(F.col("active_days") >= 2)
+    mean_gap = (F.datediff("last_dt", "_first") / (F.col("active_days") - 1)).cast("double")
+    since = F.datediff(F.lit(as_of), F.col("last_dt")).cast("int")
+    return per.select(
+        "member_id", "baskets", "active_days", "last_dt",
+        since.alias("days_since_last"),
+        mean_gap.alias("mean_gap_days"),
+        (since > F.lit(factor) * mean_gap).alias("at_risk"),
+    )
+
+
 def year_over_year(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
     yearly = yearly_sales_by_member(hdr, dtl).where(
         F.col("member_id").isNotNull() & F.col("year").isNotNull()
@@ -611,6 +638,11 @@ def member_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm(t.hdr, t.dtl)
 
 
+def member_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members whose days since their last basket exceed twice their mean gap (as of 2025-01-01)."""
+    return lapse_risk(_t(spark, tables_dir).hdr)
+
+
 def member_yoy_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each member's yearly sales next to the previous year's."""
     t = _t(spark, tables_dir)

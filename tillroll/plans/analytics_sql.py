@@ -295,3 +295,17 @@ UNION ALL SELECT 'gap_no_product', CAST(sum(amt) FILTER (WHERE NOT has_p) AS DEC
        count(*) FILTER (WHERE NOT has_p) FROM flagged
 UNION ALL SELECT 'yearly_total', CAST(sum(s) AS DECIMAL(20,2)), CAST(coalesce(sum(n), 0) AS BIGINT) FROM yearly
 """
+
+MEMBER_CHURN_RISK_SQL = """
+WITH per AS (
+    SELECT member_id, count(*) AS baskets, count(DISTINCT tran_dt) AS active_days,
+           min(tran_dt) AS first_dt, max(tran_dt) AS last_dt
+    FROM tran_hdr WHERE member_id IS NOT NULL AND tran_dt < DATE '2025-01-01'
+    GROUP BY member_id HAVING count(DISTINCT tran_dt) >= 2
+)
+SELECT member_id, baskets, active_days, last_dt,
+       CAST(DATE '2025-01-01' - last_dt AS INTEGER) AS days_since_last,
+       CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1) AS mean_gap_days,
+       (DATE '2025-01-01' - last_dt) > 2.0 * (CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1)) AS at_risk
+FROM per
+"""
