@@ -25,18 +25,20 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
 
 
 def flag_membership(small: DataFrame, key: str, big: DataFrame, big_key: str, flag: str,
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_rows: int = DEFAULT_BROADCAST_ROWS, key_count: int | None = None) -> DataFrame:
     """``small`` plus a boolean ``flag``: whether its ``key`` occurs in ``big[big_key]``.
 
     Meant for a small batch (a delivery) checked against a large table (all
     stored headers, all members).  When the batch has at most ``max_rows``
     distinct keys (counted exactly), those keys are broadcast and the large
     table is only scanned and filtered, never shuffled; only its matching keys
-    move.  Beyond the bound a shuffle join is planned instead.
+    move.  Beyond the bound a shuffle join is planned instead.  ``key_count``,
+    when the caller already counted the distinct keys, saves the count.
     """
     keys = small.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     probe = big.select(F.col(big_key).alias("_k")).where(F.col("_k").isNotNull())
-    if keys.count() <= max_rows:
+    n = key_count if key_count is not None else keys.count()
+    if n <= max_rows:
         found = probe.join(F.broadcast(keys), "_k", "left_semi").distinct()
     else:
         found = probe.distinct()

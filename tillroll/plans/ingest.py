@@ -107,9 +107,12 @@ def flag_delivery_rows(typed_hdr: DataFrame, typed_dtl: DataFrame, base_hdr: Dat
         F.lit(None).cast("bigint").alias("member_id"), "product_id", "qty", "amt", "tran_dt", "conform_ok",
     )
     rows = h.unionByName(d)
-    rows = flag_membership(rows, "tran_id", base_hdr, "tran_id", "in_base")
-    rows = flag_membership(rows, "member_id", members, "member_id", "_mem")
-    rows = flag_membership(rows, "product_id", products, "product_id", "_prod")
+    counts = rows.agg(
+        F.count_distinct("tran_id"), F.count_distinct("member_id"), F.count_distinct("product_id")
+    ).first()
+    rows = flag_membership(rows, "tran_id", base_hdr, "tran_id", "in_base", key_count=counts[0])
+    rows = flag_membership(rows, "member_id", members, "member_id", "_mem", key_count=counts[1])
+    rows = flag_membership(rows, "product_id", products, "product_id", "_prod", key_count=counts[2])
     is_h = F.col("kind") == "header"
     in_base = F.col("in_base")
     static_bad = F.col("tran_id").isNull() | F.when(
@@ -320,11 +323,19 @@ class DeliveryRisks:
             .select("delivery", F.col("tran_dt").alias("line_dt"), "hmax")
             .distinct()
         )
-        self.redated = {r[0]: r[1] for r in redated.collect()}
-        self.repeat = {r[0]: r[1] for r in repeat.collect()}
-        self.orphan: dict[str, list] = {}
-        for r in orphan.collect():
-            self.orphan.setdefault(r[0], []).append((r[1], r[2]))
+        signals = (
+            redated.select(F.lit("redated").alias("signal"), "delivery", F.col("d").alias("a"), F.lit(None).cast("date").alias("b"))
+            .unionByName(repeat.select(F.lit("repeat").alias("signal"), "delivery", F.col("d").alias("a"), F.lit(None).cast("date").alias("b")))
+            .unionByName(orphan.select(F.lit("orphan").alias("signal"), "delivery", F.col("line_dt").alias("a"), F.col("hmax").alias("b")))
+        )
+        self.redated, self.repeat, self.orphan = {}, {}, {}
+        for signal, d, a, b in signals.collect():
+            if signal == "redated":
+                self.redated[d] = a
+            elif signal == "repeat":
+                self.repeat[d] = a
+            else:
+                self.orphan.setdefault(d, []).append((a, b))
 
     def risky(self, d, mark) -> bool:
         if _is_after(self.redated.get(d), mark) or _is_after(self.repeat.get(d), mark):
