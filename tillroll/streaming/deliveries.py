@@ -1,7 +1,8 @@
 """Ingest deliveries continuously as their files land.
 
 Layout of a landing folder: ``<landing>/dtl/delivery=<name>/`` and
-``<landing>/hdr/delivery=<name>/``, Parquet files of raw delivery text.
+``<landing>/hdr/delivery=<name>/``, holding raw delivery text as Parquet files
+or as CSV files with a header row (columns bound by name, in any order).
 Producers publish a delivery's line files before its header files, so the
 stream follows header files only and reads the sibling line files of the
 deliveries in each micro-batch.  Deliveries in one micro-batch are applied one
@@ -46,7 +47,10 @@ class DeliveryStream:
     """
 
     def __init__(self, spark: SparkSession, landing: str, store: BasketStore, members: DataFrame,
-                 products: DataFrame, checkpoint: str, outputs: tuple[str, ...] = ()):
+                 products: DataFrame, checkpoint: str, outputs: tuple[str, ...] = (), file_format: str = "parquet"):
+        if file_format not in ("parquet", "csv"):
+            raise ValueError(f"unsupported landing format {file_format}")
+        self.file_format = file_format
         self.spark = spark
         self.landing = landing.rstrip("/")
         self.store = store
@@ -59,10 +63,14 @@ class DeliveryStream:
 
     def run_available(self, max_files_per_trigger: int | None = None) -> None:
         """Process every landed header file, then stop (restartable)."""
-        reader = self.spark.readStream.schema(RAW_HDR)
+        if self.file_format == "parquet":
+            reader = self.spark.readStream.schema(RAW_HDR)
+        else:
+            # Only delivery names are needed from the stream; rows are read per batch by name.
+            reader = self.spark.readStream.format("text")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        source = reader.parquet(f"{self.landing}/hdr")
+        source = reader.load(f"{self.landing}/hdr")
         names = source.select("delivery")
         query = (
             names.writeStream.foreachBatch(self._batch)
@@ -84,8 +92,8 @@ class DeliveryStream:
         if not names:
             return
         self.ingestor.origin = str(batch_id)
-        hdr = self.spark.read.schema(RAW_HDR).parquet(f"{self.landing}/hdr").where(F.col("delivery").isin(*names))
-        dtl = self.spark.read.schema(RAW_DTL).parquet(f"{self.landing}/dtl").where(F.col("delivery").isin(*names))
+        hdr = self._landed("hdr", RAW_HDR, names)
+        dtl = self._landed("dtl", RAW_DTL, names)
         flagged = self.ingestor.prepare(conform_headers(hdr), conform_lines(dtl), name=f"delivery_rows/b={batch_id}")
         outcomes = self.ingestor.apply_all(flagged, names)
         appended = [o.delivery for o in outcomes if o.status == "appended"]
@@ -96,6 +104,30 @@ class DeliveryStream:
         if "store_days" in self.outputs:
             self._store_days(appended, batch_id)
 
+    def _landed(self, kind: str, schema: T.StructType, names: list[str]) -> DataFrame:
+        """The named deliveries' landed rows as text columns, bound by column name.
+
+        Parquet binds by name across files.  A CSV folder takes its column names
+        from one file's header, so each delivery's CSV folder is read on its own.
+        """
+        path = f"{self.landing}/{kind}"
+        if self.file_format == "parquet":
+            return self.spark.read.schema(schema).parquet(path).where(F.col("delivery").isin(*names))
+        data_cols = [f.name for f in schema.fields if f.name != "delivery"]
+        parts = []
+        for name in names:
+            folder = f"{path}/delivery={name}"
+            if not versions.exists(self.spark, folder):
+                continue
+            raw = self.spark.read.option("header", True).option("inferSchema", False).csv(folder)
+            parts.append(raw.select(F.lit(name).alias("delivery"), *[F.col(c).cast("string").alias(c) for c in data_cols]))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.select(*[f.name for f in schema.fields])
+
     # ------------------------------------------------------------ outputs
 
     def log(self) -> DataFrame:
