@@ -38,7 +38,7 @@ def write_reports(spark: SparkSession, t: RetailTables, warehouse: Warehouse, na
     for name, build in SALES_REPORTS.items():
         stored = warehouse.replace(build(t), f"reports/{name}")
         if namespace:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+            warehouse.declare_namespace(namespace)
             location = warehouse.current(f"reports/{name}")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{location}'")
             spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{location}'")

@@ -61,9 +61,13 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def declare_namespace(self, namespace: str) -> None:
+        """Create the namespace, its folder under this warehouse's shared root, if absent."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/_namespaces/{namespace}'")
+
     def declare(self, namespace: str) -> None:
         """Declare the namespace and its five typed tables if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        self.declare_namespace(namespace)
         for table, schema in STORED.items():
             cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
             location = self.current(table)
