@@ -32,3 +32,13 @@ def test_lines_are_summed_per_basket_before_the_join(spark, data_root):
 def test_lines_meet_the_catalogue_through_a_broadcast(spark, data_root):
     text = plan(reports.product_lines(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_small_batch_probes_large_table_through_a_broadcast(spark, data_root):
+    from tillroll.operators.joins import flag_membership
+    from tillroll.sources.tables import RetailTables
+
+    t = RetailTables(spark, f"{data_root}/sf0.001")
+    small = t.hdr.limit(5)
+    text = plan(flag_membership(small, "tran_id", t.hdr, "tran_id", "found"))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
