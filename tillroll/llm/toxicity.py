@@ -18,23 +18,27 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import hash_sample, read_table, small_enough, text_udf
+from tillroll.llm.frames import hash_sample, read_table, small_enough, stored, text_udf
 
 # Cyrillic and Greek letters that look like the Latin ones beside them.
 HOMOGLYPHS = dict(zip("абвгдеѕіјкмнорстухѵԁԛԝαβεικνορτυχ", "abbrdesijkmhopctyxvdqwabeiknoptux"))
 # Digits and signs written for letters.
 SUBSTITUTES = dict(zip("0134578@$!|", "oieastbasil"))
 _FOLD = str.maketrans(HOMOGLYPHS)
+_LOOKALIKES = re.compile(f"[{''.join(HOMOGLYPHS)}]")
 _UNMASK = str.maketrans(SUBSTITUTES)
-_MASKED = re.compile(r"(?=[\w@$!|]*[^\W\d_])(?=[\w@$!|]*[0-9@$!|])[\w@$!|]*\w")
-_BREAKS = re.compile(r"[\W_]+")
+_MASKED = re.compile(rf"[{re.escape(''.join(SUBSTITUTES))}]+(?=[^\W\d_])")
+_WORD = re.compile(r"[^\W\d_]+")
 
 # Labelled documents used for learning, of each kind.
 TRAINING_TEXTS = 4_000
@@ -44,22 +48,20 @@ ENTRIES = 5_000
 
 
 def folded(text: str) -> str:
-    """The words of a text with disguises undone, each with one space before it."""
+    """A text of the same length with disguises undone: signs before a letter become letters."""
     text = text.lower()
-    if not text.isascii():
+    if not text.isascii() and _LOOKALIKES.search(text):
         text = text.translate(_FOLD)
-    text = _MASKED.sub(lambda m: m[0].translate(_UNMASK), text)
-    return " " + _BREAKS.sub(" ", text)
+    return _MASKED.sub(lambda m: m[0].translate(_UNMASK), text)
 
 
 @dataclass
 class Lexicon:
-    """Entries (beginnings of words, with a leading space) to weights; exceptions weigh nothing."""
+    """Entries (beginnings of words) to weights; exceptions weigh nothing."""
 
     weights: dict[str, float]
     slope: float = 1.0
     offset: float = -3.0
-    _unused: None = field(default=None, repr=False)
 
     @cached_property
     def automaton(self):
@@ -79,8 +81,9 @@ class Lexicon:
         text = folded(text)
         longest: dict[int, tuple[int, float]] = {}
         for end, (n, weight) in self.automaton.iter(text):
-            if n > longest.get(end - n, (0, 0))[0]:
-                longest[end - n] = (n, weight)
+            before = end - n
+            if (before < 0 or not text[before].isalpha()) and n > longest.get(before, (0, 0))[0]:
+                longest[before] = (n, weight)
         return sum(w for _, w in longest.values()) / math.sqrt(max(1.0, len(text) / 100))
 
     def score(self, text: str) -> float:
@@ -90,33 +93,53 @@ class Lexicon:
 def _beginnings(text: str) -> list[str]:
     """Distinct beginnings of a text's words, and whole words shorter than the longest beginning."""
     shortest, longest = ENTRY_LETTERS
-    words = {w[:longest] for w in folded(text).split() if len(w) >= shortest}
+    words = {w[:longest] for w in _WORD.findall(folded(text)) if len(w) >= shortest}
     return list({w[:n] for w in words for n in range(shortest, len(w) + 1)})
 
 
+def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many toxic and harmless texts of a task each beginning occurs."""
+    found = {0: Counter(), 1: Counter()}
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            found[toxic].update(_beginnings(text or ""))
+    entries = list(found[0].keys() | found[1].keys())
+    yield pd.DataFrame({"entry": entries, "bad": [found[1][e] for e in entries], "good": [found[0][e] for e in entries]})
+
+
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """A lexicon from rows (doc_id, text, toxic); at most ``2 * TRAINING_TEXTS`` of each kind are used."""
     kinds = [hash_sample(labelled.where(F.col("toxic") == k), F.col("doc_id"), TRAINING_TEXTS) for k in (0, 1)]
-    sample = kinds[0].union(kinds[1]).select("text", "toxic").cache()
+    sample = kinds[0].union(kinds[1]).select("text", F.col("toxic").cast("int").alias("toxic"))
+    sample = stored(sample.repartition(sample.sparkSession.sparkContext.defaultParallelism), "toxicity")
     n = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not n.get(1) or not n.get(0):
         return Lexicon({})
-    found = sample.select("toxic", F.explode(text_udf(_beginnings, "array<string>")("text")).alias("entry"))
-    found = found.groupBy("entry").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    found = sample.mapInPandas(_count_beginnings, "entry string, bad bigint, good bigint").groupBy("entry")
+    found = stored(found.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad >= 3 or bad = 0 and good >= 3"), "toxicity")
     rate = (F.col("bad") + 0.1) / n[1] / ((F.col("good") + 0.1) / n[0])
     entries = found.where("bad >= 3").withColumn("weight", F.log(rate)).where("weight >= 3")
     entries = entries.orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "entry").limit(ENTRIES).select("entry", "weight").collect()
     weights = {r["entry"]: r["weight"] for r in entries}
     weights = {e: w for e, w in weights.items() if not any(e[:k] in weights for k in range(ENTRY_LETTERS[0], len(e)))}
-    exceptions = found.where("bad = 0 and good >= 3").where(F.col("entry").rlike("^(" + "|".join(map(re.escape, weights)) + ")")) if weights else None
-    harmless = [r["entry"] for r in exceptions.orderBy(F.desc("good"), "entry").limit(ENTRIES).collect()] if weights else []
-    lexicon = Lexicon({" " + e: w for e, w in weights.items()} | {" " + e: 0.0 for e in harmless})
+    harmless = _exceptions(found, weights)
+    lexicon = Lexicon(weights | dict.fromkeys(harmless, 0.0))
     strengths = sample.select(text_udf(lexicon.strength, "double")("text").alias("s"), "toxic").collect()
-    sample.unpersist()
     lexicon.slope, lexicon.offset = _fit_logistic(np.array([r["s"] for r in strengths]), np.array([r["toxic"] for r in strengths]))
     return lexicon
 
 
+def _exceptions(found: DataFrame, weights: dict[str, float]) -> list[str]:
+    """Beginnings that only harmless texts have and that continue an entry."""
+    if not weights:
+        return []
+    entries = found.sparkSession.createDataFrame([(e,) for e in weights], "start string")
+    starts = F.transform(F.sequence(F.lit(ENTRY_LETTERS[0]), F.length("entry") - 1), lambda n: F.left(F.col("entry"), n))
+    longer = found.where((F.col("bad") == 0) & (F.col("good") >= 3) & (F.length("entry") > ENTRY_LETTERS[0]))
+    longer = longer.select("entry", "good", F.explode(starts).alias("start")).join(F.broadcast(entries), "start").select("entry", "good").distinct()
+    return [r["entry"] for r in longer.orderBy(F.desc("good"), "entry").limit(ENTRIES).collect()]
+
+
 def _fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[float, float]:
     """Slope and offset of a logistic curve through 0/1 labels, both kinds weighing the same."""
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
