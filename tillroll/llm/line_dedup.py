@@ -3,9 +3,9 @@
 Two lines are alike if the sets of their character shingles have a Jaccard
 similarity of ``SIMILARITY`` or more.  Every line gets a MinHash signature, and
 lines that agree on a band of it share a bucket.  Each member of a bucket is
-checked exactly against the bucket's first line; where that leaves a bucket in
-several groups, the members of different groups are checked against each other
-as well.  Distributed union-find joins the links, and of each group of lines
+checked exactly against the bucket's first line; where that leaves members
+outside the first line's group, those are compared with all others of the bucket,
+in blocks.  Distributed union-find joins the links, and of each group of lines
 only the first one, by doc_id and place, stays.
 
 Lines with fewer visible characters than a shingle (blank lines, braces) are
@@ -17,6 +17,8 @@ are passed on, whatever their names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,8 +33,12 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 # Two lines at the similarity miss all bands once in 200 times, at 0.9 once in 40,000.
 BANDS, BAND_ROWS = 10, 4
+# Lines of a bucket compared with as many others in one step.
+BLOCK = 512
 # Shingles hashed at once, so that the working arrays stay in a core's cache.
 _RUN = 1 << 15
+# Shingles of a block compared at once.
+_COLUMNS = 1 << 13
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,7 +101,8 @@ def alike(lines: pd.Series, others: pd.Series) -> pd.Series:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, place, line, h) of the lines that are compared."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))  # before exploding, which then leaves the text behind
+    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
     return lines.where(F.length(F.trim("line")) >= SHINGLE_CHARS).withColumn("h", F.xxhash64("line"))
 
 
@@ -119,13 +126,62 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     links = stored(_alike_links(members.where("h <> hub").select(F.col("h").alias("a"), F.col("hub").alias("b")).distinct(), texts), "line-dedup")
     groups = connected_components(links)
 
-    grouped = members.join(groups, members["h"] == groups["node"], "left").select("bucket", "h", "hub", F.coalesce("component", "h").alias("root"))
-    split = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    left = stored(grouped.join(split, "bucket").where("h <> hub"), "line-dedup")
-    one, other = (left.select("bucket", F.col("h").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    unchecked = one.join(other, "bucket").where("a < b and root_a <> root_b").select("a", "b").distinct()
-    more = stored(_alike_links(unchecked, texts), "line-dedup")
-    return connected_components(links.union(more)) if more.count() else groups
+    more = stored(_links_between_groups(members, groups, texts), "line-dedup")
+    return connected_components(links.union(more))
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between groups that have alike lines in one bucket.
+
+    A bucket's lines outside its first line's group are few as a rule; they are
+    dealt to blocks, as are all lines, and each block of the former meets each of
+    the latter.
+    """
+    grouped = members.join(groups, members["h"] == groups["node"], "left").select("bucket", "h", F.coalesce("component", "h").alias("root"))
+    main = grouped.groupBy("bucket").agg(F.min_by("root", "h").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    left = grouped.join(main.where("low < high").drop("low", "high"), "bucket").withColumn("outside", F.col("root") != F.col("main"))
+    n_outside = left.groupBy("bucket").agg(F.count_if("outside").alias("n_outside"))
+    left = stored(left.join(n_outside, "bucket").select("bucket", "h", "root", "outside", *(
+        F.ceil(F.col(n) / BLOCK).cast("int").alias(n) for n in ("n", "n_outside"))), "line-dedup")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("h"), F.col(n)).cast("int")
+    rows = left.select("bucket", "h", "root", F.lit(False).alias("outside"), every("n_outside").alias("i"), dealt("n").alias("j")).union(
+        left.where("outside").select("bucket", "h", "root", "outside", dealt("n_outside").alias("i"), every("n").alias("j")))
+    met = rows.join(texts, "h").groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("root", "outside", "line")).alias("m"))
+    return met.select("m.root", "m.outside", "m.line").mapInPandas(_compare_blocks, "a bigint, b bigint").distinct()
+
+
+def common_shingles(ours: list[set[str]], others: list[set[str]]) -> np.ndarray:
+    """How many shingles each of ``ours`` shares with each of ``others``."""
+    columns = {s: k for k, s in enumerate(set().union(*ours) & set().union(*others))}
+    total, sides = np.zeros((len(ours), len(others)), dtype=np.float32), []
+    for sets in (ours, others):
+        rows = [[columns[s] for s in own if s in columns] for own in sets]
+        row, column = np.repeat(np.arange(len(sets)), [len(r) for r in rows]), np.array([c for r in rows for c in r], dtype=np.int64)
+        order = np.argsort(column)
+        sides.append((len(sets), row[order], column[order]))
+    for first in range(0, len(columns), _COLUMNS):
+        parts = []
+        for n, row, column in sides:
+            a, b = np.searchsorted(column, (first, first + _COLUMNS))
+            parts.append(np.zeros((n, min(_COLUMNS, len(columns) - first)), dtype=np.float32))
+            parts[-1][row[a:b], column[a:b] - first] = 1
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of groups with alike lines, from arrays (root, outside, line) of two blocks each."""
+    for batch in batches:
+        found = set()
+        for roots, outside, lines in zip(batch["root"], batch["outside"], batch["line"]):
+            sets, outside = [shingles(line) for line in lines], outside.astype(bool)
+            sizes, ours, others = np.array([len(s) for s in sets]), np.flatnonzero(outside), np.flatnonzero(~outside)
+            common = common_shingles([sets[k] for k in ours], [sets[k] for k in others])
+            near = common >= SIMILARITY * (sizes[ours][:, None] + sizes[others][None, :] - common)
+            a, b = np.nonzero(near & (roots[ours][:, None] != roots[others][None, :]))
+            found.update(zip(roots[ours[a]].tolist(), roots[others[b]].tolist()))
+        yield pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
 
 
 @F.pandas_udf(StringType())
