@@ -62,10 +62,10 @@ def _filled(part: Column) -> Column:
 
 
 def filled_windows(rows: DataFrame, side: str, *keys: str) -> DataFrame:
-    """Distinct rows (keys, w, ``side``): like ``template_windows``, with the words in the slots."""
+    """Rows (keys, w, ``side``): like ``template_windows``, with the words in the slots."""
     template, plain = _words(template_text(F.col("text"))), _words(F.col("text"))
     pairs = rows.select(*keys, F.filter(F.arrays_zip(template.alias("t"), plain.alias("v")), lambda p: p["t"] != "").alias("pairs"))
-    found = pairs.select(*keys, F.explode(F.array_distinct(_windows(F.col("pairs"), _filled))).alias("x"))
+    found = pairs.select(*keys, F.explode(_windows(F.col("pairs"), _filled)).alias("x"))
     return found.select(*keys, F.col("x.w").alias("w"), F.col("x.values").alias(side))
 
 
@@ -90,7 +90,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = filled_windows(suspects, "held", "doc_id", "text_hash").join(small_enough(filled_windows(items, "asked", "item_id").distinct()), "w")
     wanted = candidates.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("item_id").alias("_item"))
     held = stored(held.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & (
-        F.col("item_id") == F.col("_item")), "left_semi"), "decontamination")
+        F.col("item_id") == F.col("_item")), "left_semi").distinct(), "decontamination")
 
     pair = ["doc_id", "text_hash", "item_id"]
     slots = held.select(*pair, F.explode(F.arrays_zip("asked", "held")).alias("s")).where("s.asked <> ''").groupBy(*pair, "s.asked", "s.held").agg(F.count("*").alias("n"))
