@@ -1,24 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB views."""
+"""Shared fixtures: one local Spark session and the folder of test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("stores", "products", "members", "tran_hdr", "tran_dtl", "daily_hdr", "daily_dtl")
-
-
-def table_folders() -> list[str]:
-    """The small clean tables, plus the copy with odd rows when it is present."""
-    root = os.environ["TEST_DATA_DIR"]
-    return ["sf0.001"] + (["odd"] if os.path.isdir(f"{root}/odd") else [])
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -33,45 +22,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-", dir="/tmp"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-", dir="/tmp"))
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return v.normalize()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(norm(v) for v in r) for r in df.collect()]
-
-
-def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    return Counter(a) == Counter(b)
-
-
-def write_tables(spark, folder: str, tables: dict) -> str:
-    """Write small hand-made tables as Parquet under ``folder``; returns the folder."""
-    from tillroll import schemas
-
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, schemas.RAW[name]).coalesce(1).write.mode("overwrite").parquet(
-            f"{folder}/{name}.parquet"
-        )
-    return folder

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from table_checks import duck
 from tillroll.plans import analytics
 
 

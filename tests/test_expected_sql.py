@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, same_multiset, table_folders
+from table_checks import duck, rows_of, same_multiset, table_folders
 from tillroll.plans import (
     analytics,
     analytics_sql,
@@ -80,7 +80,7 @@ def test_matches_expected_sql(spark, data_root, folder, name):
     got = rows_of(df)
     rel = duck(path).sql(sql)
     expected = [tuple(r) for r in rel.fetchall()]
-    from conftest import norm
+    from table_checks import norm
 
     expected = [tuple(norm(v) for v in r) for r in expected]
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, table_folders, write_tables
+from table_checks import duck, table_folders, write_tables
 from tillroll.plans import deliveries, ingest
 from tillroll.plans.sql_parts import TYPED_DELIVERIES_CTE
 from tillroll.sources.tables import RetailTables

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import table_folders
+from table_checks import table_folders
 from tillroll import schemas
 from tillroll.plans import storage
 from tillroll.sources.tables import RetailTables

@@ -384,8 +384,7 @@ def lapse_risk(hdr: DataFrame, as_of: dt.date = RFM_AS_OF, factor: float = LAPSE
         "member_id", "baskets", "active_days", "last_dt",
         since.alias("days_since_last"),
         mean_gap.alias("mean_gap_days"),
-        (since > F.lit(factor) * mean_gap).alias("at_risk"),
-    )
+    ).where(F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days"))
 
 
 def year_over_year(hdr: DataFrame, dtl: DataFrame) -> DataFrame:

@@ -305,7 +305,7 @@ WITH per AS (
 )
 SELECT member_id, baskets, active_days, last_dt,
        CAST(DATE '2025-01-01' - last_dt AS INTEGER) AS days_since_last,
-       CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1) AS mean_gap_days,
-       (DATE '2025-01-01' - last_dt) > 2.0 * (CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1)) AS at_risk
+       CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1) AS mean_gap_days
 FROM per
+WHERE (DATE '2025-01-01' - last_dt) > 2.0 * (CAST(last_dt - first_dt AS DOUBLE) / (active_days - 1))
 """

@@ -152,7 +152,7 @@ def nfc(c: Column) -> Column:
 
 def normal_description(c: Column) -> Column:
     """NFC, trimmed, inner white space runs made one space, then lower case."""
-    collapsed = F.regexp_replace(nfc(c), r"\s+", " ")
+    collapsed = F.regexp_replace(nfc(c), r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
 
 

@@ -44,7 +44,7 @@ FROM distinct_rows GROUP BY member_id HAVING count(*) >= 2
 DESCRIPTION_COLLISIONS_SQL = f"""
 WITH {CATALOGUE_CTE},
 normal AS (
-    SELECT lower(trim(regexp_replace(nfc_normalize(description), '\\s+', ' ', 'g'))) AS norm,
+    SELECT lower(trim(regexp_replace(nfc_normalize(description), '[\\s\\x0b\\x85\\p{{Z}}]+', ' ', 'g'))) AS norm,
            product_id
     FROM catalogue
 )

@@ -106,13 +106,10 @@ def flag_delivery_rows(typed_hdr: DataFrame, typed_dtl: DataFrame, base_hdr: Dat
         "delivery", F.lit("line").alias("kind"), "tran_id", F.lit(None).cast("int").alias("store_id"),
         F.lit(None).cast("bigint").alias("member_id"), "product_id", "qty", "amt", "tran_dt", "conform_ok",
     )
-    rows = h.unionByName(d)
-    counts = rows.agg(
-        F.count_distinct("tran_id"), F.count_distinct("member_id"), F.count_distinct("product_id")
-    ).first()
-    rows = flag_membership(rows, "tran_id", base_hdr, "tran_id", "in_base", key_count=counts[0])
-    rows = flag_membership(rows, "member_id", members, "member_id", "_mem", key_count=counts[1])
-    rows = flag_membership(rows, "product_id", products, "product_id", "_prod", key_count=counts[2])
+    # Checked before the union: afterwards all lines would share the null member, and all headers the null product.
+    h = flag_membership(h, "member_id", members, "member_id", "_mem").withColumn("_prod", F.lit(False))
+    d = flag_membership(d, "product_id", products, "product_id", "_prod").withColumn("_mem", F.lit(False))
+    rows = flag_membership(h.unionByName(d), "tran_id", base_hdr, "tran_id", "in_base")
     is_h = F.col("kind") == "header"
     in_base = F.col("in_base")
     static_bad = F.col("tran_id").isNull() | F.when(
@@ -185,14 +182,12 @@ class BasketStore:
         self.base_hdr = base_hdr.select(*HDR_COLS)
         self.base_dtl = base_dtl.select(*DTL_COLS)
         self.root = root.rstrip("/")
-        self._written: dict[str, str] = {}
+        self._written: set[tuple[str, str]] = set()
         self._log_rows: list | None = None
 
-    def committed(self) -> dict[str, str]:
-        """Delivery -> attempt of every appended delivery."""
-        done = {r["delivery"]: r["attempt"] for r in self.log() if r["status"] == "appended" and r["attempt"]}
-        done.update(self._written)
-        return done
+    def committed(self) -> set[tuple[str, str]]:
+        """(delivery, attempt) of every append; a delivery that came again with further rows has several."""
+        return self._written | {(r["delivery"], r["attempt"]) for r in self.log() if r["status"] == "appended" and r["attempt"]}
 
     def appended(self, table: str) -> DataFrame | None:
         """Rows appended by deliveries, with their ``batch`` (delivery) column."""
@@ -204,7 +199,7 @@ class BasketStore:
         full = T.StructType(
             schema.fields + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]
         )
-        keys = [f"{d}/{a}" for d, a in committed.items()]
+        keys = [f"{d}/{a}" for d, a in committed]
         df = self.spark.read.schema(full).parquet(path)
         df = df.where(F.concat_ws("/", "batch", "attempt").isin(*keys))
         return df.drop("attempt")
@@ -233,7 +228,7 @@ class BasketStore:
                 .parquet(f"{self.root}/{table}")
             )
         for d in deliveries:
-            self._written[d] = attempt
+            self._written.add((d, attempt))
         return attempt
 
     def cut(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -271,7 +266,7 @@ class BasketStore:
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/ingest_log/run={run}")
         self._log_rows = None
         for o in outcomes:
-            self._written.pop(o.delivery, None)
+            self._written.discard((o.delivery, o.attempt))
 
 
 def _bounded(df: DataFrame, known_rows: int) -> DataFrame:
@@ -363,8 +358,16 @@ class Ingestor:
         self._pending: list[Outcome] = []
 
     def prepare(self, typed_hdr: DataFrame, typed_dtl: DataFrame, name: str = "delivery_rows") -> DataFrame:
-        """Flag and store the delivery rows once; later steps read them by delivery."""
-        flagged = flag_delivery_rows(typed_hdr, typed_dtl, self.store.base_hdr, self.members, self.products)
+        """Flag and store the delivery rows once; later steps read them by delivery.
+
+        Basket ids are checked against all stored headers, appended ones
+        included, except those that this same step appended before it was repeated.
+        """
+        stored, appended = self.store.base_hdr, self.store.appended("tran_hdr")
+        if appended is not None:
+            own = [r["delivery"] for r in self.store.log() if r["run"] == self.run and r["origin"] == self.origin]
+            stored = stored.unionByName(appended.where(~F.col("batch").isin(own)).select(*HDR_COLS))
+        flagged = flag_delivery_rows(typed_hdr, typed_dtl, stored, self.members, self.products)
         return self.store.cut(flagged, name, partition_by="delivery")
 
     def _flush(self, flagged: DataFrame) -> None:
@@ -473,16 +476,20 @@ class Ingestor:
 
 # ---------------------------------------------------------------- jobs
 
-def _ingest_setup(spark: SparkSession, tables_dir: str, purpose: str):
+def _ingest_setup(spark: SparkSession, tables_dir: str, purpose: str, store_dir: str | None = None):
     t = RetailTables(spark, tables_dir)
-    store = BasketStore(spark, t.hdr, t.dtl, new_run_dir(spark, purpose))
+    store = BasketStore(spark, t.hdr, t.dtl, store_dir or new_run_dir(spark, purpose))
     ingestor = Ingestor(store, t.members.select("member_id"), t.products.select("product_id"))
     return t, store, ingestor
 
 
-def ingest_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every delivery in name order against the mark left by the ones before it."""
-    t, store, ingestor = _ingest_setup(spark, tables_dir, "ingest_all_deliveries")
+def ingest_all_deliveries(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply every delivery in name order against the mark left by the ones before it.
+
+    ``store_dir`` names the folder of an earlier call's store to continue it; by
+    default a new store begins at the stored tables.
+    """
+    t, store, ingestor = _ingest_setup(spark, tables_dir, "ingest_all_deliveries", store_dir)
     ingestor.apply_all(ingestor.prepare(conform_headers(t.daily_hdr), conform_lines(t.daily_dtl)))
     return store.log_frame(ingestor.run).select(*OUTCOME_COLUMNS)
 
@@ -496,9 +503,9 @@ def delivery_gate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_delivery(spark: SparkSession, tables_dir: str, delivery: str | None = None) -> DataFrame:
-    """Apply one delivery (by default the first by name) to the stored tables."""
-    t, store, ingestor = _ingest_setup(spark, tables_dir, "ingest_delivery")
+def ingest_delivery(spark: SparkSession, tables_dir: str, delivery: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Apply one delivery (by default the first by name) to the stored tables, or to the store in ``store_dir``."""
+    t, store, ingestor = _ingest_setup(spark, tables_dir, "ingest_delivery", store_dir)
     typed_hdr, typed_dtl = conform_headers(t.daily_hdr), conform_lines(t.daily_dtl)
     if delivery is None:
         delivery = typed_hdr.agg(F.min("delivery")).first()[0]

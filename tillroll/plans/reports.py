@@ -16,7 +16,7 @@ rounded once, half-up, by :func:`tillroll.functions.money.half_up_mean`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum, half_up_mean
@@ -208,8 +208,13 @@ def _float_amt(df: DataFrame) -> DataFrame:
     return df.withColumn("famt", F.col("amt").cast("float").cast("double"))
 
 
+def _float_round(value: Column) -> Column:
+    """Two decimals as floating-point arithmetic rounds them: ties of the scaled value go to even."""
+    return F.rint(value * 100) / 100
+
+
 def float_money(hdr: DataFrame, dtl: DataFrame, products_raw: DataFrame) -> DataFrame:
-    """The five reports over float money, rounded half to even, in one long table.
+    """The five reports over float money, in one long table.  Float values round half to even, mean quantities half away from zero.
 
     Columns: report, member_id, product_id, year, measure, value.  Comparing
     it with the exact reports shows where float storage and tie rounding move
@@ -229,15 +234,15 @@ def float_money(hdr: DataFrame, dtl: DataFrame, products_raw: DataFrame) -> Data
             value.cast("double").alias("value"),
         )
 
-    m_total = b.groupBy("member_id").agg(F.bround(F.sum("famt"), 2).alias("v"))
-    m_avg = b.groupBy("member_id").agg(F.bround(F.avg("famt"), 2).alias("v"), F.count(F.lit(1)).alias("n"))
+    m_total = b.groupBy("member_id").agg(_float_round(F.sum("famt")).alias("v"))
+    m_avg = b.groupBy("member_id").agg(_float_round(F.avg("famt")).alias("v"), F.count(F.lit(1)).alias("n"))
     m_year = b.groupBy("member_id", F.year("tran_dt").alias("y")).agg(F.sum("famt").alias("v"))
     cat = catalogue(products_raw).select("product_id")
     p = _float_amt(dtl).join(cat, "product_id", "inner").groupBy("product_id").agg(
-        F.bround(F.sum("famt"), 2).alias("total"),
+        _float_round(F.sum("famt")).alias("total"),
         F.sum("qty").alias("qty"),
-        F.bround(F.avg("famt"), 2).alias("avg"),
-        F.bround(F.avg("qty"), 2).alias("avg_qty"),
+        _float_round(F.avg("famt")).alias("avg"),
+        F.round(F.avg("qty"), 2).alias("avg_qty"),
     )
     parts = [
         long(m_total, "member_total_sales", "total_sale", F.col("v"), member=F.col("member_id")),

@@ -2,8 +2,8 @@
 
 A schema given to the CSV reader binds by position, so a file with its
 columns in another order would load silently wrong.  Files are read as text
-by header name instead, then each target column is cast by name; a file
-missing a column fails.
+by header name instead, then each target column is cast by name.  Several files read
+together must have the same header: one with another column order fails.
 """
 
 from __future__ import annotations
@@ -14,15 +14,9 @@ from pyspark.sql.types import StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     have = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The named columns as text, in the given order, whatever the file's order."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(*columns)

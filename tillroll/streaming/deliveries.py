@@ -88,7 +88,7 @@ class DeliveryStream:
             r["delivery"] for r in self.store.log()
             if r["run"] == self.ingestor.run and r["origin"] != str(batch_id)
         }
-        names = [n for n in names if n not in earlier]
+        names = sorted({n for n in names if n not in earlier} | self._lines_only(earlier, max(names, default="")))
         if not names:
             return
         self.ingestor.origin = str(batch_id)
@@ -104,6 +104,15 @@ class DeliveryStream:
         if "store_days" in self.outputs:
             self._store_days(appended, batch_id)
 
+    def _lines_only(self, earlier: set[str], last: str) -> set[str]:
+        """Deliveries before ``last`` that brought lines but no headers.
+
+        Deliveries land in name order, so their headers will not come any more.
+        """
+        landed = [{f.removeprefix("delivery=") for f in versions.sub_folders(self.spark, f"{self.landing}/{kind}") if f.startswith("delivery=")}
+                  for kind in ("dtl", "hdr")]
+        return {d for d in landed[0] - landed[1] - earlier if d < last}
+
     def _landed(self, kind: str, schema: T.StructType, names: list[str]) -> DataFrame:
         """The named deliveries' landed rows as text columns, bound by column name.
 
@@ -119,7 +128,7 @@ class DeliveryStream:
             folder = f"{path}/delivery={name}"
             if not versions.exists(self.spark, folder):
                 continue
-            raw = self.spark.read.option("header", True).option("inferSchema", False).csv(folder)
+            raw = self.spark.read.option("header", True).option("enforceSchema", False).csv(folder)
             parts.append(raw.select(F.lit(name).alias("delivery"), *[F.col(c).cast("string").alias(c) for c in data_cols]))
         if not parts:
             return self.spark.createDataFrame([], schema)
