@@ -212,8 +212,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = repeated_lines(docs.select("doc_id", "text")).select(
         F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("places").alias("_gone_places"))
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs["text"]) == gone["_gone_hash"]), "left")
-    columns = [without_lines(docs["text"], "_gone_places").alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_gone_places"), F.lit(0)).alias(free_name(docs, "n_removed")))
+    columns = [without_lines(docs["text"], gone["_gone_places"]).alias("text") if c == "text" else docs[c] for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.size(gone["_gone_places"]), F.lit(0)).alias(free_name(docs, "n_removed")))
 
 
 def without_emptied(docs: DataFrame) -> DataFrame:
