@@ -70,6 +70,30 @@ def test_rerun_appends_nothing(spark):
     assert store.hdr().count() == 7 and store.dtl().count() == 8
 
 
+def test_basket_id_sent_again_in_a_later_run_is_rejected(spark):
+    root = new_run_dir(spark, "test-ingest")
+    run(spark, make_folder(spark), root)
+    again = make_folder(spark, daily_hdr=[("d2", "t8", "2", "2", "2023-01-09")], daily_dtl=[("d2", "t8", "11", "2", "2.50", "2023-01-09")])
+    store, [o] = run(spark, again, root)
+    assert o.status == "rejected"
+    assert store.hdr().where("tran_id = 't8'").count() == 1
+
+
+def test_delivery_name_with_further_rows_keeps_both_appends(spark):
+    root = new_run_dir(spark, "test-ingest")
+    run(spark, make_folder(spark), root)
+    more = make_folder(spark, daily_hdr=[("d1", "t9", "2", "2", "2023-01-09")], daily_dtl=[("d1", "t9", "11", "2", "2.50", "2023-01-09")])
+    store, [o] = run(spark, more, root)
+    assert o.status == "appended"
+    assert {r[0] for r in store.hdr().where("tran_id in ('t8', 't9')").collect()} == {"t8", "t9"}
+
+
+def test_job_continues_an_existing_store(spark):
+    folder, root = make_folder(spark), new_run_dir(spark, "test-ingest")
+    assert [r["headers_appended"] for r in ingest.ingest_all_deliveries(spark, folder, root).collect()] == [1]
+    assert [r["headers_appended"] for r in ingest.ingest_all_deliveries(spark, folder, root).collect()] == [0]
+
+
 def test_empty_target_takes_every_dated_row(spark):
     store, [o] = run(spark, make_folder(spark, tran_hdr=[], tran_dtl=[]))
     assert (o.status, o.mark, o.headers_appended, o.lines_appended) == ("appended", None, 3, 4)

@@ -25,14 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder and return it."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
