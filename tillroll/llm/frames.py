@@ -15,6 +15,8 @@ from tillroll.sources.workspace import new_run_dir
 BROADCAST_ROWS = 1_000_000
 # Resolution of the share of rows that a hash sample keeps.
 _SHARES = 1 << 30
+# Rows that Spark hands to a Python worker at once, and its default, which is meant for short rows.
+BATCH_ROWS, _DEFAULT_BATCH_ROWS = 1_000, "10000"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,11 +62,24 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def hand_over_small_batches() -> None:
+    """Let Python workers receive ``BATCH_ROWS`` texts at once, unless the session sets another number.
+
+    A batch of whole texts is held several times over while a worker turns it
+    into its result, so its size decides how much memory a worker needs.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == _DEFAULT_BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+
+
 def text_udf(function: Callable[[str], object], returns: str):
     """A vectorised function of a text column; null counts as empty text.
 
     ``function`` returns one value, or a tuple if ``returns`` is a struct.
     """
+    hand_over_small_batches()
+
     def values(texts: pd.Series) -> list:
         return [function(t if isinstance(t, str) else "") for t in texts]
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.frames import free_name, read_table, small_enough, stored
+from tillroll.llm.frames import free_name, hand_over_small_batches, read_table, small_enough, stored
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
@@ -198,6 +198,7 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, places): the places of each document's lines that an earlier line makes redundant."""
+    hand_over_small_batches()
     lines = stored(_lines(docs).select("doc_id", "text_hash", "place", "h", band_keys("line").alias("keys")), "line-dedup")
     groups = stored(line_groups(docs, lines), "line-dedup")
     rooted = lines.join(small_enough(groups), lines["h"] == groups["node"], "left").select(

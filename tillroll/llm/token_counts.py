@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, hash_sample, read_table, text_udf
-from tillroll.llm.tokenizer import encoder, tokenizer_json
+from tillroll.llm.tokenizer import CACHE_CHUNKS, encoder, tokenizer_json
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -57,7 +57,7 @@ class _Lengths(dict):
 
     def __missing__(self, chunk) -> int:
         n = len(self.encoder[chunk]) // 4
-        if len(self) > 1_000_000:
+        if len(self) > CACHE_CHUNKS:
             self.clear()
             self.update(self.frequent)
         if len(chunk) <= 100:

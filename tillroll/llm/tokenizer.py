@@ -18,7 +18,7 @@ from array import array
 from functools import cache
 
 # Chunks a worker remembers, at some 200 bytes each; a full cache starts anew.
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 300_000
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIMPLE = re.compile(rf"( ?[{_LATIN}]+)?([!-/:-@\[-`{{-~]*)")
 _SPACE_LED = re.compile(r" (?=\S)")
