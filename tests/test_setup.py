@@ -38,7 +38,9 @@ def test_setup_counts_and_rerun(spark, data_root):
     assert counts["tran_hdr"] == days.agg({"n": "sum"}).first()[0]
     assert counts["tran_dtl"] >= counts["tran_hdr"]
     tables = {name: bag(wh.read(name)) for name in ("member", "product", "store", "tran_hdr", "tran_dtl")}
+    versions = [wh.current(name) for name in tables]
     again = dict(setup.build(spark, t, wh, seed=5, namespace="setup_test").collect())
     assert again == counts
+    assert [wh.current(name) for name in tables] == versions
     assert {name: bag(wh.read(name)) for name in tables} == tables
     assert spark.table("setup_test.tran_hdr").count() == counts["tran_hdr"]

@@ -34,3 +34,15 @@ def test_window_rewrite_replaces_only_its_partitions(spark, data_root):
     inside = after.where(~outside)
     assert inside.count() == window.count()
     assert inside.where(F.col("store_id") != -1).count() == 0
+
+
+def test_window_without_rows_reads_back_empty(spark):
+    path = f"{new_run_dir(spark, 'test-dates')}/tran_hdr"
+    day = lambda d: dt.date(2023, 1, d)
+    rows = spark.createDataFrame([(f"t{d}", 1, None, day(d)) for d in (1, 2, 3, 4)] + [("t0", 1, None, None)], schemas.TRAN_HDR)
+    ids = lambda: {r["tran_id"] for r in storage.read_by_date(spark, path, schemas.TRAN_HDR).collect()}
+    storage.write_by_date(rows, path)
+    storage.rewrite_window(spark, rows.where("tran_id <> 't2'"), path, day(2), day(3))
+    assert ids() == {"t0", "t1", "t3", "t4"}
+    storage.rewrite_window(spark, rows.limit(0), path, day(3), day(4))
+    assert ids() == {"t0", "t1"}

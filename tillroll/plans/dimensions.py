@@ -3,7 +3,8 @@
 Raw dimension files are dirty: repeated rows, ids held by rows that disagree,
 dates in two layouts or impossible, text over the stored 255 characters, and
 several spellings of "missing".  The loads keep every value exactly as given
-and drop or quarantine rows instead of repairing them.
+and drop or quarantine rows instead of repairing them.  Refused rows are kept
+whole with the reason, so that they can be corrected at source.
 
 Repeated ids are resolved with one grouped aggregation: an id loads only when
 the smallest and largest of its rows (as structs) are equal, i.e. all its rows
@@ -23,6 +24,9 @@ from tillroll.sources.warehouse import Warehouse, default_root
 # Registration dates move this many years later on load.
 REG_DATE_SHIFT_YEARS = 3
 
+# Copies of one row that are produced at once.
+COPIES_AT_ONCE = 10_000
+
 PRODUCT_COLUMNS = ("product_id", "description", "price", "category", "max_qty")
 MEMBER_COLUMNS = ("member_id", "first_name", "last_name", "store_id", "reg_date")
 
@@ -111,6 +115,42 @@ def conflicting_members(raw: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- refused rows
+
+# Every input row is either loaded or refused.  The first reason that applies names the row:
+# incomplete (a product with a missing field, or a row without its key), bad_date (present but no
+# real date), over_long, conflict (rows of the id differ), repeat (a further copy of a loaded row).
+
+def _refused(raw: DataFrame, columns: tuple[str, ...], reason: Column, compared: Column) -> DataFrame:
+    """Rows of ``raw`` that are not loaded; ids conflict if their ``compared`` rows differ."""
+    key = columns[0]
+    rows = raw.groupBy(*columns).agg(F.count("*").alias("_n")).withColumn("reason", reason)
+    conflicts = rows.where(compared).groupBy(key).agg(F.count("*").alias("_versions")).where("_versions > 1")
+    named = rows.join(conflicts, key, "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_versions") > 1, "conflict"), F.lit("repeat")))
+    left = named.withColumn("_n", F.col("_n") - (F.col("reason") == "repeat").cast("int")).where("_n > 0")
+    blocks = left.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+    copies = blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.least(F.col("_n") - F.col("_from"), F.lit(COPIES_AT_ONCE)).cast("int"))))
+    return copies.select(*columns, "reason")
+
+
+def refused_products(raw: DataFrame) -> DataFrame:
+    """Catalogue rows that the product load does not load, with the reason."""
+    missing = F.lit(False)
+    for flag in product_missing_flags(raw).values():
+        missing = missing | flag
+    long = too_long(F.col("description")) | too_long(F.col("category"))
+    return _refused(raw, PRODUCT_COLUMNS, F.when(missing, "incomplete").when(long, "over_long"), ~missing)
+
+
+def refused_members(raw: DataFrame) -> DataFrame:
+    """Member rows that the member load does not load, with the reason."""
+    date = clean_text(F.col("reg_date"))
+    long = too_long(F.col("first_name")) | too_long(F.col("last_name"))
+    reason = F.when(F.col("member_id").isNull(), "incomplete").when(fails(date, parse_date(date)), "bad_date").when(long, "over_long")
+    return _refused(raw, MEMBER_COLUMNS, reason, F.col("reason").isNull())
+
+
 # ---------------------------------------------------------------- stores
 
 def store_problems(raw: DataFrame) -> dict[str, int]:
@@ -174,13 +214,17 @@ def _write(spark: SparkSession, tables_dir: str, df: DataFrame, table: str) -> D
 
 
 def load_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the raw member file into the member table and return the table."""
-    return _write(spark, tables_dir, loaded_members(RetailTables(spark, tables_dir).members), "member")
+    """Load the raw member file into the member table, store the refused rows, and return the table."""
+    raw = RetailTables(spark, tables_dir).members
+    _write(spark, tables_dir, refused_members(raw), "member_refused")
+    return _write(spark, tables_dir, loaded_members(raw), "member")
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the raw catalogue into the product table and return the table."""
-    return _write(spark, tables_dir, loaded_products(RetailTables(spark, tables_dir).products), "product")
+    """Load the raw catalogue into the product table, store the refused rows, and return the table."""
+    raw = RetailTables(spark, tables_dir).products
+    _write(spark, tables_dir, refused_products(raw), "product_refused")
+    return _write(spark, tables_dir, loaded_products(raw), "product")
 
 
 def load_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +232,15 @@ def load_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write(spark, tables_dir, loaded_stores(RetailTables(spark, tables_dir).stores), "store")
 
 
+def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the refused member and product rows whole; return table, row id and reason of each."""
+    raw = RetailTables(spark, tables_dir)
+    members = _write(spark, tables_dir, refused_members(raw.members), "member_refused")
+    products = _write(spark, tables_dir, refused_products(raw.products), "product_refused")
+    return members.select(F.lit("members").alias("table_name"), F.col("member_id").alias("row_id"), "reason").union(
+        products.select(F.lit("products"), "product_id", "reason"))
+
+
 def incomplete_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows the product load drops for a missing field."""
     return incomplete_product_rows(RetailTables(spark, tables_dir).products)

@@ -6,7 +6,8 @@ stores, then lines from the stored headers and loaded products.  Each table is
 checked (keys, references, text lengths) before it is written; a failed check
 stops the setup before anything further is written.  Every step replaces its
 table whole (as a new version) with rows that depend only on the inputs and
-the seed, so running setup again leaves tables with the same rows.
+the seed.  A finished setup records digests of its inputs, the seed and the
+versions it wrote; run again with all of these unchanged, it writes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tillroll.plans import generate
 from tillroll.plans.dimensions import loaded_members, loaded_products, loaded_stores
 from tillroll.plans.quality import key_violations, orphans
 from tillroll.sources.tables import RetailTables
-from tillroll.sources.warehouse import Warehouse, default_root
+from tillroll.sources.warehouse import STORED, Warehouse, default_root
 from tillroll.sources.workspace import new_run_dir
 
 NAMESPACE = "retail"
@@ -47,9 +48,29 @@ def check_before_write(df: DataFrame, table: str, key: str | None, references=()
         raise CheckFailed(f"{table}: checks failed, nothing more written: {bad}")
 
 
+def input_digest(t: RetailTables, seed: int) -> str:
+    """The seed, and the number of rows and a sum of row hashes for each input table."""
+    parts = [str(seed)]
+    for df in (t.members, t.products, t.stores):
+        parts += map(str, df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+    return " ".join(parts)
+
+
+def _stored_counts(spark: SparkSession, warehouse: Warehouse, namespace: str) -> DataFrame:
+    counts = []
+    for table in STORED:
+        warehouse.refresh(namespace, table)
+        counts.append((table, warehouse.read(table).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def build(spark: SparkSession, t: RetailTables, warehouse: Warehouse, seed: int = generate.DEFAULT_SEED,
           namespace: str = NAMESPACE) -> DataFrame:
     warehouse.declare(namespace)
+    digest = input_digest(t, seed)
+    state = lambda: (digest, *(warehouse.current(table).rpartition("/")[2] for table in STORED))
+    if warehouse.exists("setup_state") and tuple(warehouse.read("setup_state").first()) == state():
+        return _stored_counts(spark, warehouse, namespace)
     member = loaded_members(t.members)
     check_before_write(member, "member", "member_id")
     member = warehouse.replace(member, "member")
@@ -65,13 +86,9 @@ def build(spark: SparkSession, t: RetailTables, warehouse: Warehouse, seed: int
     hdr = warehouse.replace(hdr, "tran_hdr")
     dtl = generate.lines(hdr, product, new_run_dir(spark, "setup_numbering"), seed)
     check_before_write(dtl, "tran_dtl", None, [("tran_id", hdr, "tran_id"), ("product_id", product, "product_id")])
-    dtl = warehouse.replace(dtl, "tran_dtl")
-
-    counts = []
-    for table in ("member", "product", "store", "tran_hdr", "tran_dtl"):
-        warehouse.refresh(namespace, table)
-        counts.append((table, warehouse.read(table).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    warehouse.replace(dtl, "tran_dtl")
+    warehouse.replace(spark.createDataFrame([state()], ["inputs", *STORED]), "setup_state")
+    return _stored_counts(spark, warehouse, namespace)
 
 
 def retail_setup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 Date partitions let date filters prune whole folders and let a rewrite of a
 date window replace only that window.  Each write adds a new version holding
 the dates it wrote (``<path>/v=<version>/tran_dt=<day>``); a reader takes, for
-every date, the newest finished version that has it.  Dates a write does not
-touch keep their older version, and nothing is overwritten or deleted.
+every date, the newest finished version that covers it.  A version covers the
+dates it holds and, if it rewrote a window, every date of that window, so a day
+that lost all its rows reads back empty.  Other dates keep their older version,
+and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ from tillroll.sources.tables import RetailTables
 from tillroll.sources.warehouse import Warehouse, default_root
 from tillroll.sources.workspace import new_run_dir
 
+# The namespace that the stored reports are declared in.
+REPORTS_NAMESPACE = "sales_reports"
+
 # The five sales reports, by the name each is stored under.
 SALES_REPORTS = {
     "member_total_sales": lambda t: reports.total_sales_by_member(t.hdr, t.dtl),
@@ -51,9 +57,12 @@ def write_reports(spark: SparkSession, t: RetailTables, warehouse: Warehouse, na
 ROWS_PER_DATE_TASK = 4_000_000
 
 
-def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_TASK) -> None:
+def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_TASK,
+                  window: tuple[dt.date, dt.date] | None = None) -> None:
     """Write rows partitioned by their own ``tran_dt`` as a new version of ``path``.
 
+    ``window`` is the span of dates, both included, that the rows replace.
+
     The busiest date's row count (one small aggregate) sets how many tasks
     share a date: rows are hash-partitioned on the date plus a salt below that
     number, so every date is written in parallel and no task holds more than
@@ -64,17 +73,22 @@ def write_by_date(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_DATE_T
     keys = [F.col("tran_dt")]
     if tasks_per_date > 1:
         keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date)))
-    df.repartition(*keys).write.mode("errorifexists").partitionBy("tran_dt").parquet(versions.new_version(path))
+    df.repartition(*keys).write.mode("errorifexists").partitionBy("tran_dt").parquet(
+        versions.new_version(path, "to".join(day.isoformat() for day in window or ())))
 
 
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+_WINDOW = re.compile(r"(\d{4}-\d\d-\d\d)to(\d{4}-\d\d-\d\d)$")
 
 
 def read_by_date(spark: SparkSession, path: str, schema) -> DataFrame:
-    """For every date, the rows of the newest finished version holding that date."""
+    """For every date, the rows of the newest finished version covering that date."""
     cols = [f.name for f in schema.fields]
     newest: dict[str, str] = {}
     for version in versions.committed_versions(spark, path):
+        if span := _WINDOW.search(version):
+            first, last = (f"tran_dt={day}" for day in span.groups())
+            newest = {folder: v for folder, v in newest.items() if not first <= folder <= last}
         for folder in versions.sub_folders(spark, version):
             if folder.startswith("tran_dt="):
                 newest[folder] = version.rsplit("/", 1)[1]
@@ -94,7 +108,7 @@ def read_by_date(spark: SparkSession, path: str, schema) -> DataFrame:
 def rewrite_window(spark: SparkSession, source: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
     """Rewrite the partitions of dates start..end (both included) from ``source``."""
     window = source.where(F.col("tran_dt").between(F.lit(start), F.lit(end)))
-    write_by_date(window, path)
+    write_by_date(window, path, window=(start, end))
 
 
 def date_partition_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +128,7 @@ def date_partition_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the five sales reports and store each as a table; return their row counts."""
     t = RetailTables(spark, tables_dir)
-    return write_reports(spark, t, Warehouse(spark, default_root(spark, tables_dir)))
+    return write_reports(spark, t, Warehouse(spark, default_root(spark, tables_dir)), REPORTS_NAMESPACE)
 
 
 def partition_facts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

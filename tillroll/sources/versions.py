@@ -34,9 +34,10 @@ def sub_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def new_version(table_dir: str) -> str:
+def new_version(table_dir: str, note: str = "") -> str:
+    """A fresh version folder; ``note`` ends its name, for what readers must know before its files."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:12]}{note and '-'}{note}"
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
