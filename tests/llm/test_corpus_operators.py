@@ -98,6 +98,14 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert [r["doc_id"] for r in decontamination.without_leaks(table(spark, rows, CLASHING), items).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_leaks_are_found_in_other_letter_case_and_with_longer_names(spark):
+    item = "Anna has 12 apples and gives Tom 5 apples so how many apples does Anna keep after walking 3 km home"
+    texts = [item.upper(), item.lower(), item.replace("Anna", "Mary Ann"), item.title(), item.lower().replace("apples", "pears")]
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = decontamination.benchmark_leaks(table(spark, list(enumerate(texts))), items).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2, 3}
+
+
 def test_patterns_equal_plain_regular_expressions():
     pick = random.Random(1)
     digits = lambda m: re.sub("[^0-9]", "", m[0])

@@ -1,12 +1,14 @@
 """Documents that leak benchmark items, verbatim or with other numbers and names.
 
-Texts are reduced to templates: numbers, capitalised words and units become
-typed placeholders, punctuation and case go.  Documents and items meet where
+Texts are reduced to templates: numbers, units and names (runs of capitalised
+words) become typed placeholders, punctuation and case go.  A second template
+keeps the names as words, so that a copy in other letter case, where names cannot
+be told from other words, is found as well.  Documents and items meet where
 windows of ``WINDOW_WORDS`` template words are equal.  A document that holds
-``COVERAGE`` of an item's windows is a candidate, and its slots are then checked:
-a value of the item must stand for one and the same value in the document, as it
-does when a question was re-parameterised.  Windows that contradict that, and
-windows of mostly placeholders whose values differ, do not count.
+``COVERAGE`` of an item's windows by either template is a candidate, and its slots
+are then checked: a value of the item must stand for one and the same value in the
+document, as it does when a question was re-parameterised.  Windows that contradict
+that, and windows of mostly placeholders whose values differ, do not count.
 
 Everything runs as DataFrame expressions.  Null and empty texts hold nothing.
 Items of fewer words than a window are too common to prove a leak and are left
@@ -27,19 +29,31 @@ COVERAGE = 0.8
 PLAIN_WORDS = 3
 NUMBER, UNIT, NAME = "<0>", "<1>", "<2>"
 UNITS = "km|cm|mm|m|mi|ft|in|kg|mg|g|lb|lbs|oz|l|ml|s|ms|min|h|hr|hrs|kb|mb|gb|tb|hz|khz|mhz|ghz|w|kw|v|°c|°f|c|f|%|€|\\$|£"
+# Stands before a slot's value where values are kept.
+_VALUE = "\x02"
 _PUNCTUATION = ".,;:!?\"'()[]{}«»“”„’…"
 
 
-def template_text(text: Column) -> Column:
-    """The text with placeholders; it has as many words as the text itself."""
-    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
-    text = F.regexp_replace(text, rf"(?i)(?<=<0> ?)(?:{UNITS})(?![\p{{L}}0-9])", UNIT)
-    return F.lower(F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{L}*", NAME))
+def _slots(text: Column, pattern: str, kind: str, values: bool) -> Column:
+    """The text with placeholders of a kind for all matches, after the matches themselves if ``values``."""
+    return F.regexp_replace(text, pattern, (_VALUE + "$0" if values else "") + kind)
+
+
+def _measures(text: Column, values: bool = False) -> Column:
+    """The text with placeholders for numbers and units."""
+    text = _slots(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER, values)
+    return _slots(text, rf"(?i)(?<=<0> ?)(?:{UNITS})(?![\p{{L}}0-9])", UNIT, values)
+
+
+def _names(text: Column, values: bool = False) -> Column:
+    """The text with one placeholder for each run of capitalised words."""
+    text = _slots(text, rf"(?<![\p{{L}}{_VALUE}])\p{{Lu}}\p{{L}}*+(?:\s+\p{{Lu}}\p{{L}}*+)*+", NAME, values)
+    return F.regexp_replace(text, rf"\s+(?=[\p{{L}}\s]*+{NAME})", "_") if values else text
 
 
 def _words(text: Column) -> Column:
-    """Words between white space without punctuation; words of punctuation only are empty."""
-    return F.split(F.translate(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), _PUNCTUATION, ""), " ")
+    """Words between white space without punctuation, in lower case; words of punctuation only are empty."""
+    return F.split(F.translate(F.lower(text), "\t\n\x0b\x0c\r" + _PUNCTUATION, " " * 5), " ")
 
 
 def _windows(words: Column, of) -> Column:
@@ -49,60 +63,70 @@ def _windows(words: Column, of) -> Column:
 
 
 def template_windows(rows: DataFrame, *keys: str) -> DataFrame:
-    """Distinct rows (keys, w): hashes of the windows of each row's template."""
-    words = rows.select(*keys, F.filter(_words(template_text(F.col("text"))), lambda w: w != "").alias("words"))
-    return words.select(*keys, F.explode(F.array_distinct(_windows(F.col("words"), F.xxhash64))).alias("w"))
+    """Distinct rows (keys, w): hashes of the windows of each row's two templates."""
+    texts = rows.select(*keys, _measures(F.col("text")).alias("plain"))
+    texts = texts.select(*keys, "plain", _names(F.col("plain")).alias("named"))
+    hashes = texts.select(*keys, *(F.transform(F.filter(_words(F.col(c)), lambda w: w != ""), lambda w: F.xxhash64(w)).alias(c) for c in ("plain", "named")))
+    # The last places have no whole window; hashes of fewer words equal none of an item's.
+    windows = lambda c: F.transform(c, lambda h, i: F.xxhash64(h, *(F.get(F.col(c), i + k) for k in range(1, WINDOW_WORDS))))
+    return hashes.select(*keys, F.explode(F.array_union(windows("plain"), windows("named"))).alias("w"))
 
 
 def _filled(part: Column) -> Column:
     """A window's hash and the words that stand in its slots, '' for plain words."""
     return F.struct(
-        F.xxhash64(F.transform(part, lambda p: p["t"])).alias("w"),
+        F.xxhash64(*(F.xxhash64(F.get(part, k)["t"]) for k in range(WINDOW_WORDS))).alias("w"),
         F.transform(part, lambda p: F.when(p["t"].contains("<"), p["v"]).otherwise("")).alias("values"))
 
 
 def filled_windows(rows: DataFrame, side: str, *keys: str) -> DataFrame:
-    """Rows (keys, w, ``side``): like ``template_windows``, with the words in the slots."""
-    template, plain = _words(template_text(F.col("text"))), _words(F.col("text"))
-    pairs = rows.select(*keys, F.filter(F.arrays_zip(template.alias("t"), plain.alias("v")), lambda p: p["t"] != "").alias("pairs"))
-    found = pairs.select(*keys, F.explode(_windows(F.col("pairs"), _filled)).alias("x"))
-    return found.select(*keys, F.col("x.w").alias("w"), F.col("x.values").alias(side))
+    """Rows (keys, names, w, ``side``): the windows of each template with the words in the slots.
+
+    ``names`` tells whether the template has placeholders for names.
+    """
+    text = _measures(F.col("text"), values=True)
+    texts = rows.select(*keys, F.explode(F.create_map(F.lit(True), _names(text, values=True), F.lit(False), text)).alias("names", "text"))
+    template = F.regexp_replace("text", rf"{_VALUE}[^<]*+", "")
+    pairs = texts.select(*keys, "names", F.filter(
+        F.arrays_zip(_words(template).alias("t"), _words(F.col("text")).alias("v")), lambda p: p["t"] != "").alias("pairs"))
+    found = pairs.select(*keys, "names", F.explode(_windows(F.col("pairs"), _filled)).alias("x"))
+    return found.select(*keys, "names", F.col("x.w").alias("w"), F.col("x.values").alias(side))
 
 
 def _covered(found: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Rows of ``found`` with n windows of an item, if they are enough of it; n becomes coverage."""
-    rated = found.join(small_enough(sizes), "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
+    """Rows of ``found`` with n windows of an item's template, if they are enough of it; n becomes coverage."""
+    rated = found.join(small_enough(sizes), ["item_id", "names"]).withColumn("coverage", F.col("n") / F.col("n_windows"))
     return rated.where(F.col("coverage") >= COVERAGE).drop("n", "n_windows")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, item_id, coverage): the items that documents hold, and the share of their windows found."""
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    known = stored(template_windows(items, "item_id").distinct(), "decontamination")
-    sizes = known.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    asked = stored(filled_windows(items, "asked", "item_id").distinct(), "decontamination")
+    known = asked.select("item_id", "names", "w").distinct()
+    sizes = known.groupBy("item_id", "names").agg(F.count("*").alias("n_windows"))
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     met = template_windows(docs, "doc_id", "text_hash").join(small_enough(known), "w")
-    candidates = met.groupBy("doc_id", "text_hash", "item_id").agg(F.count_distinct("w").alias("n"))
+    candidates = met.groupBy("doc_id", "text_hash", "item_id", "names").agg(F.count_distinct("w").alias("n"))
     candidates = stored(_covered(candidates, sizes).drop("coverage"), "decontamination")
 
-    key = candidates.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    suspects = docs.join(small_enough(key), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi").distinct()
-    held = filled_windows(suspects, "held", "doc_id", "text_hash").join(small_enough(filled_windows(items, "asked", "item_id").distinct()), "w")
-    wanted = candidates.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("item_id").alias("_item"))
-    held = stored(held.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & (
-        F.col("item_id") == F.col("_item")), "left_semi").distinct(), "decontamination")
-
-    pair = ["doc_id", "text_hash", "item_id"]
-    slots = held.select(*pair, F.explode(F.arrays_zip("asked", "held")).alias("s")).where("s.asked <> ''").groupBy(*pair, "s.asked", "s.held").agg(F.count("*").alias("n"))
-    usual = slots.groupBy(*pair, "asked").agg(F.max(F.struct("n", (F.col("asked") == F.col("held")).alias("same"), "held"))["held"].alias("stands_for"))
-    usual = usual.groupBy(*pair).agg(F.map_from_entries(F.collect_list(F.struct("asked", "stands_for"))).alias("usual"))
-    usual = usual.select(*(F.col(c).alias(f"_{c}") for c in pair), "usual")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) if c == "doc_id" else F.col(c) == F.col(f"_{c}") for c in pair]
+    # Equal texts hold the same items, so each text is checked once.
+    wanted = candidates.select("text_hash", "item_id", "names").distinct()
+    suspects = docs.join(small_enough(wanted.select("text_hash").distinct()), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    held = filled_windows(suspects, "held", "text_hash").join(small_enough(asked), ["names", "w"])
+    held = stored(held.join(small_enough(wanted), ["text_hash", "item_id", "names"], "left_semi").distinct(), "decontamination")
+
+    place = ["text_hash", "item_id", "names"]
+    slots = held.select(*place, F.explode(F.arrays_zip("asked", "held")).alias("s")).where("s.asked <> ''").groupBy(*place, "s.asked", "s.held").agg(F.count("*").alias("n"))
+    usual = slots.groupBy(*place, "asked").agg(F.max(F.struct("n", (F.col("asked") == F.col("held")).alias("same"), "held"))["held"].alias("stands_for"))
+    usual = usual.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct("asked", "stands_for"))).alias("usual"))
     plain = F.size(F.filter("asked", lambda v: v == ""))
     consistent = F.forall(F.arrays_zip("asked", "held"), lambda s: (s["asked"] == "") | (F.col("usual")[s["asked"]] == s["held"]))
-    counted = held.join(usual, same[0] & same[1] & same[2], "left").where(
-        (F.col("asked") == F.col("held")) | (plain >= PLAIN_WORDS) & consistent)
-    return _covered(counted.groupBy(*pair).agg(F.count_distinct("w").alias("n")), sizes).select(*pair, "coverage")
+    counted = held.join(usual, place, "left").where((F.col("asked") == F.col("held")) | (plain >= PLAIN_WORDS) & consistent)
+    leaks = _covered(counted.groupBy(*place).agg(F.count_distinct("w").alias("n")), sizes)
+    leaks = leaks.groupBy("text_hash", "item_id").agg(F.max("coverage").alias("coverage"))
+    found = candidates.select("doc_id", "text_hash", "item_id").distinct().join(leaks, ["text_hash", "item_id"])
+    return found.select("doc_id", "text_hash", "item_id", "coverage")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
