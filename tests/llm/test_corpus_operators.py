@@ -106,6 +106,14 @@ def test_leaks_are_found_in_other_letter_case_and_with_longer_names(spark):
     assert {r["doc_id"] for r in found} == {0, 1, 2, 3}
 
 
+def test_several_copies_with_other_values_are_a_leak(spark):
+    item = "Anna has 12 apples and gives Tom 5 apples so how many apples does Anna keep after walking 3 km home"
+    copies = [item.replace("Tom 5", other) for other in ("Jim 4", "Bob 9", "Eve 7")]
+    rows = [(1, ". ".join(copies[:2])), (2, f"{copies[0]}. {prose(8, 50)}. {copies[1]}. {copies[2]}")]
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {r["doc_id"] for r in decontamination.benchmark_leaks(table(spark, rows), items).collect()} == {1, 2}
+
+
 def test_patterns_equal_plain_regular_expressions():
     pick = random.Random(1)
     digits = lambda m: re.sub("[^0-9]", "", m[0])

@@ -6,9 +6,11 @@ keeps the names as words, so that a copy in other letter case, where names canno
 be told from other words, is found as well.  Documents and items meet where
 windows of ``WINDOW_WORDS`` template words are equal.  A document that holds
 ``COVERAGE`` of an item's windows by either template is a candidate, and its slots
-are then checked: a value of the item must stand for one and the same value in the
-document, as it does when a question was re-parameterised.  Windows that contradict
-that, and windows of mostly placeholders whose values differ, do not count.
+are then checked: a value of the item must stand for one and the same value, as it
+does when a question was re-parameterised.  Windows that contradict that, and
+windows of mostly placeholders whose values differ, do not count.  The check is made
+over the whole document and over each stretch of it that is as long as the item, as
+a document may hold several copies with different values.
 
 Everything runs as DataFrame expressions.  Null and empty texts hold nothing.
 Items of fewer words than a window are too common to prove a leak and are left
@@ -80,7 +82,7 @@ def _filled(part: Column) -> Column:
 
 
 def filled_windows(rows: DataFrame, side: str, *keys: str) -> DataFrame:
-    """Rows (keys, names, w, ``side``): the windows of each template with the words in the slots.
+    """Rows (keys, names, ``side``_at, w, ``side``): the windows of each template, their places and the words in the slots.
 
     ``names`` tells whether the template has placeholders for names.
     """
@@ -89,8 +91,21 @@ def filled_windows(rows: DataFrame, side: str, *keys: str) -> DataFrame:
     template = F.regexp_replace("text", rf"{_VALUE}[^<]*+", "")
     pairs = texts.select(*keys, "names", F.filter(
         F.arrays_zip(_words(template).alias("t"), _words(F.col("text")).alias("v")), lambda p: p["t"] != "").alias("pairs"))
-    found = pairs.select(*keys, "names", F.explode(_windows(F.col("pairs"), _filled)).alias("x"))
-    return found.select(*keys, "names", F.col("x.w").alias("w"), F.col("x.values").alias(side))
+    found = pairs.select(*keys, "names", F.posexplode(_windows(F.col("pairs"), _filled)).alias(f"{side}_at", "x"))
+    return found.select(*keys, "names", f"{side}_at", F.col("x.w").alias("w"), F.col("x.values").alias(side))
+
+
+def _by_stretch(held: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``held`` once for the whole document and twice for stretches of the item's length, with columns grid and stretch.
+
+    The windows of one copy lie at the same distance from the item's windows, or
+    nearly so if words were added or left out.  The second grid of stretches is
+    shifted by half a length, so that one of the two has a copy whole and alone.
+    """
+    start = (F.col("held_at") - F.col("asked_at")) / F.col("n_words")
+    stretches = F.array(F.lit(0).cast("bigint"), F.floor(start), F.floor(start + 0.5))
+    return held.join(small_enough(lengths), ["item_id", "names"]).select(
+        "text_hash", "item_id", "names", "w", "asked", "held", F.posexplode(stretches).alias("grid", "stretch"))
 
 
 def _covered(found: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -102,9 +117,10 @@ def _covered(found: DataFrame, sizes: DataFrame) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, item_id, coverage): the items that documents hold, and the share of their windows found."""
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    asked = stored(filled_windows(items, "asked", "item_id").distinct(), "decontamination")
+    asked = stored(filled_windows(items, "asked", "item_id"), "decontamination")
     known = asked.select("item_id", "names", "w").distinct()
     sizes = known.groupBy("item_id", "names").agg(F.count("*").alias("n_windows"))
+    lengths = asked.groupBy("item_id", "names").agg((F.max("asked_at") + WINDOW_WORDS).alias("n_words"))
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     met = template_windows(docs, "doc_id", "text_hash").join(small_enough(known), "w")
     candidates = met.groupBy("doc_id", "text_hash", "item_id", "names").agg(F.count_distinct("w").alias("n"))
@@ -114,9 +130,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = candidates.select("text_hash", "item_id", "names").distinct()
     suspects = docs.join(small_enough(wanted.select("text_hash").distinct()), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     held = filled_windows(suspects, "held", "text_hash").join(small_enough(asked), ["names", "w"])
-    held = stored(held.join(small_enough(wanted), ["text_hash", "item_id", "names"], "left_semi").distinct(), "decontamination")
+    held = held.join(small_enough(wanted), ["text_hash", "item_id", "names"], "left_semi")
+    held = stored(_by_stretch(held, lengths).distinct(), "decontamination")
 
-    place = ["text_hash", "item_id", "names"]
+    place = ["text_hash", "item_id", "names", "grid", "stretch"]
     slots = held.select(*place, F.explode(F.arrays_zip("asked", "held")).alias("s")).where("s.asked <> ''").groupBy(*place, "s.asked", "s.held").agg(F.count("*").alias("n"))
     usual = slots.groupBy(*place, "asked").agg(F.max(F.struct("n", (F.col("asked") == F.col("held")).alias("same"), "held"))["held"].alias("stands_for"))
     usual = usual.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct("asked", "stands_for"))).alias("usual"))
