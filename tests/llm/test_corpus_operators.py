@@ -88,6 +88,13 @@ def test_simhash_groups_equal_those_of_all_pairs(spark):
     assert got == dict(enumerate(want))
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    same, other, third = prose(10, 60), prose(11, 60), prose(12, 60)
+    rows = [(5, same), (5, same), (None, same), (6, same), (None, other), (None, other), (7, third), (7, other + " ")]
+    left = simhash.one_per_group(table(spark, rows, CLASHING)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(5, same), (7, other + " "), (7, third)])
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     item = "Anna has 12 apples and gives Tom 5 apples so how many apples does Anna keep after walking 3 km home"
     around = prose(7, 30)

@@ -148,29 +148,36 @@ def fingerprint_links(values: DataFrame, radius: int = RADIUS) -> DataFrame:
     return compared.union(_half_way_links(members.where(F.col("n") > BLOCK).select("f").distinct(), radius))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Rows (doc_id, f, component_id) for every row of ``docs``; component_id is the group's smallest doc_id."""
-    marks = stored(docs.select("doc_id", text_udf(lambda t: fingerprint(t, shingle_words), "bigint")("text").alias("f")), "simhash")
+def _rooted_rows(docs: DataFrame, shingle_words: int, radius: int, *keys: str) -> DataFrame:
+    """Rows (doc_id, keys, f, root, component_id) for every row of ``docs``; root is one value per group."""
+    marks = stored(docs.select("doc_id", *keys, text_udf(lambda t: fingerprint(t, shingle_words), "bigint")("text").alias("f")), "simhash")
     values = stored(marks.groupBy("f").agg(F.min("doc_id").alias("first_id")), "simhash")
     groups = connected_components(fingerprint_links(values.select("f"), radius))
     rooted = values.join(groups, values["f"] == groups["node"], "left").select(
         "f", "first_id", F.coalesce("component", "f").alias("root"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(first, "root").select("f", "component_id")
-    return marks.join(small_enough(stored(named, "simhash")), "f").select("doc_id", "f", "component_id")
+    named = rooted.join(first, "root").select("f", "root", "component_id")
+    return marks.join(small_enough(stored(named, "simhash")), "f").select("doc_id", *keys, "f", "root", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """Rows (doc_id, f, component_id) for every row of ``docs``; component_id is the group's smallest doc_id."""
+    return _rooted_rows(docs, shingle_words, radius).select("doc_id", "f", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate of smaller doc_id.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest doc_id.
 
-    Rows of one doc_id stay or go together: they stay if any of them is the
-    first of its group.  Rows with a null doc_id cannot be told apart and stay.
+    Rows get a stored number, which decides between rows that repeat a doc_id or
+    have none; a row with a doc_id comes before those without.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, radius)
-    key = free_name(docs, "later_copy")
-    later = groups.groupBy(F.col("doc_id").alias(key)).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"))
-    later = stored(later.where("copy").select(key), "simhash")
-    return docs.join(small_enough(later), docs["doc_id"] == later[key], "left_anti")
+    key = free_name(docs, "row_number")
+    docs = stored(docs.withColumn(key, F.monotonically_increasing_id()), "simhash")
+    rows = stored(_rooted_rows(docs.select("doc_id", "text", F.col(key).alias("row")), shingle_words, radius, "row").select(
+        "root", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("at")), "simhash")
+    first = rows.groupBy("root").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("root", "first.row")
+    later = rows.select("root", F.col("at.row").alias(key)).join(small_enough(first), "root").where(F.col(key) != F.col("row"))
+    return docs.join(small_enough(stored(later.select(key), "simhash")), key, "left_anti").drop(key)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
