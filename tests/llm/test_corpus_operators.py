@@ -55,6 +55,12 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert [r["doc_id"] for r in line_dedup.without_emptied(table(spark, rows)).orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    rows = [(1, "Home\n}\nLog in\n12"), (2, "Home\n}\nLog on\n12"), (3, "Log in\n\nHome")]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("}\nLog on\n12", 1), 3: ("", 2)}
+
+
 def test_line_links_equal_those_of_all_pairs(spark):
     """Variants of one line whose similarities lie around the threshold, more than one block can hold."""
     pick, base = random.Random(9), prose(6, 30).split()

@@ -8,8 +8,8 @@ outside the first line's group, those are compared with all others of the bucket
 in blocks.  Distributed union-find joins the links, and of each group of lines
 only the first one, by doc_id and place, stays.
 
-Lines with fewer visible characters than a shingle (blank lines, braces) are
-never compared and stay.  A null text stays null.  Rows that repeat a doc_id
+Lines with fewer visible characters than a shingle are alike only if they are equal;
+those without a letter (blank lines, braces) are never compared and stay.  A null text stays null.  Rows that repeat a doc_id
 with another text are documents of their own; rows repeated in full are alike
 and keep the same lines.  A null doc_id comes before all others.  Other columns
 are passed on, whatever their names.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
@@ -71,13 +71,16 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(lines: pa.Array) -> pa.Array:
-    """The buckets of each line, one per band."""
+    """The buckets of each line, one per band; a null line has none."""
+    sizes = np.where(lines.is_valid().to_numpy(zero_copy_only=False), BANDS, 0)
+    offsets, lines = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), lines.drop_null()
+    if not len(lines):
+        return pa.ListArray.from_arrays(offsets, pa.array([], pa.int64()))
     rows = signatures(lines.to_pylist()).reshape(len(lines), BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
     for k in range(BAND_ROWS):
         keys = (keys ^ rows[:, :, k]) * _MIX
         keys = keys ^ (keys >> np.uint64(29))
-    offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))
 
 
@@ -103,7 +106,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, place, line, h) of the lines that are compared."""
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))  # before exploding, which then leaves the text behind
     lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    return lines.where(F.length(F.trim("line")) >= SHINGLE_CHARS).withColumn("h", F.xxhash64("line"))
+    return lines.where(_has_shingles() | F.col("line").rlike(r"\p{L}")).withColumn("h", F.xxhash64("line"))
+
+
+def _has_shingles() -> Column:
+    """Whether a line is long enough to be like another one without being equal."""
+    return F.length(F.trim("line")) >= SHINGLE_CHARS
 
 
 def _alike_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -199,7 +207,7 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, places): the places of each document's lines that an earlier line makes redundant."""
     hand_over_small_batches()
-    lines = stored(_lines(docs).select("doc_id", "text_hash", "place", "h", band_keys("line").alias("keys")), "line-dedup")
+    lines = stored(_lines(docs).select("doc_id", "text_hash", "place", "h", band_keys(F.when(_has_shingles(), F.col("line"))).alias("keys")), "line-dedup")
     groups = stored(line_groups(docs, lines), "line-dedup")
     rooted = lines.join(small_enough(groups), lines["h"] == groups["node"], "left").select(
         F.struct("doc_id", "text_hash", "place").alias("at"), F.coalesce("component", "h").alias("root"))
