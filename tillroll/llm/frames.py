@@ -15,8 +15,8 @@ from tillroll.sources.workspace import new_run_dir
 BROADCAST_ROWS = 1_000_000
 # Resolution of the share of rows that a hash sample keeps.
 _SHARES = 1 << 30
-# Rows that Spark hands to a Python worker at once, and its default, which is meant for short rows.
-BATCH_ROWS, _DEFAULT_BATCH_ROWS = 1_000, "10000"
+# Bytes of texts that Spark hands to a Python worker at once, unless a single text is longer.
+BATCH_BYTES, _DEFAULT_BYTES = 4 << 20, "67108864b"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,14 +63,15 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def hand_over_small_batches() -> None:
-    """Let Python workers receive ``BATCH_ROWS`` texts at once, unless the session sets another number.
+    """Let Python workers receive about ``BATCH_BYTES`` at once, unless the session sets a limit of its own.
 
     A batch of whole texts is held several times over while a worker turns it
-    into its result, so its size decides how much memory a worker needs.
+    into its result, so its size decides how much memory a worker needs.  The limit
+    changes no result and stays far above what short rows need.
     """
-    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if conf.get(name) == _DEFAULT_BATCH_ROWS:
-        conf.set(name, str(BATCH_ROWS))
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name) == _DEFAULT_BYTES:
+        conf.set(name, str(BATCH_BYTES))
 
 
 def text_udf(function: Callable[[str], object], returns: str):

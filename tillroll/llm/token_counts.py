@@ -14,13 +14,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, hash_sample, read_table, text_udf
-from tillroll.llm.tokenizer import CACHE_CHUNKS, encoder, tokenizer_json
+from tillroll.llm.recent import Recent
+from tillroll.llm.tokenizer import CACHE_CHUNKS, ChunkEncoder, encoder, tokenizer_json
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -48,42 +51,31 @@ def frequent_lengths(docs: DataFrame, definition: str) -> dict:
     return {c: len(known[c]) // 4 for c in keys}
 
 
-class _Lengths(dict):
+class _Lengths(Recent):
     """A worker's second tier: lengths of the chunks that the broadcast table misses."""
 
     def __init__(self, frequent: dict, definition: str):
-        super().__init__(frequent)
-        self.frequent, self.encoder = frequent, encoder(definition)
-
-    def __missing__(self, chunk) -> int:
-        n = len(self.encoder[chunk]) // 4
-        if len(self) > CACHE_CHUNKS:
-            self.clear()
-            self.update(self.frequent)
-        if len(chunk) <= 100:
-            self[chunk] = n
-        return n
+        super().__init__(CACHE_CHUNKS)
+        self.frequent, self.encoder = frequent, ChunkEncoder(definition)
+
+    def compute(self, chunk) -> int:
+        n = self.frequent.get(chunk)
+        return len(self.encoder.compute(chunk)) // 4 if n is None else n
 
     def total(self, text: str) -> int:
-        if len(self.encoder) > 100_000:
-            self.encoder.clear()
         return sum(map(self.__getitem__, self.encoder.chunks(text)))
 
 
-_WORKER: dict[int, _Lengths] = {}
+@lru_cache(maxsize=1)
+def _lengths(table: Broadcast) -> _Lengths:
+    """This worker's lengths for a broadcast table, kept from task to task."""
+    return _Lengths(table.value[1], table.value[0])
 
 
 def with_token_counts(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` plus n_tokens: the tokens of each text without begin, end or other added tokens."""
     table = docs.sparkSession.sparkContext.broadcast((definition, frequent_lengths(docs, definition)))
-
-    def count(text: str) -> int:
-        if id(table) not in _WORKER:
-            _WORKER.clear()
-            _WORKER[id(table)] = _Lengths(table.value[1], table.value[0])
-        return _WORKER[id(table)].total(text)
-
-    return docs.withColumn(free_name(docs, "n_tokens"), text_udf(count, "bigint")("text"))
+    return docs.withColumn(free_name(docs, "n_tokens"), text_udf(lambda text: _lengths(table).total(text), "bigint")("text"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

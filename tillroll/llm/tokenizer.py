@@ -17,10 +17,14 @@ import re
 from array import array
 from functools import cache
 
-# Chunks a worker remembers, at some 200 bytes each; a full cache starts anew.
-CACHE_CHUNKS = 300_000
+from tillroll.llm.recent import Recent
+
+# Chunks in each of the two generations that a worker remembers, at some 200 bytes each.
+CACHE_CHUNKS = 200_000
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIMPLE = re.compile(rf"( ?[{_LATIN}]+)?([!-/:-@\[-`{{-~]*)")
+# A mark right behind a letter: the marks begin a pre-token of their own, so a space may go between.
+_GLUED_MARK = re.compile(rb"[.,;:!?](?<=[A-Za-z].)")
 _SPACE_LED = re.compile(r" (?=\S)")
 
 
@@ -33,14 +37,16 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder(Recent):
     """Maps chunks to their ids (little-endian unsigned 32-bit), encoding those not yet seen."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__(CACHE_CHUNKS)
         config = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
+        self._tokenize = self.tokenizer.model.tokenize
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         steps = config.get("normalizer") or {}
@@ -60,36 +66,34 @@ class ChunkEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         """The text's ids without begin, end or other added tokens, as little-endian unsigned 32-bit integers."""
-        if len(self) > CACHE_CHUNKS:
-            self.clear()
         return b"".join(map(self.__getitem__, self.chunks(text)))
 
     def chunks(self, text: str) -> list:
         """Pieces of the text that can be encoded one by one."""
         if self.drops_space:
-            return text.encode().split()
+            return _GLUED_MARK.sub(rb" \g<0>", text.encode()).split()
         if self.space_led:
             first, *rest = _SPACE_LED.split(text)
             return [first, *(" " + chunk for chunk in rest)]
         return [text]
 
-    def __missing__(self, chunk: bytes | str) -> bytes:
-        text = chunk.decode() if isinstance(chunk, bytes) else chunk
-        ids = self._encode(text)
-        if len(chunk) <= 100:
-            self[chunk] = ids
-        return ids
-
-    def _encode(self, chunk: str) -> bytes:
+    def compute(self, chunk: bytes | str) -> bytes:
         """A Latin word and the punctuation behind it are two pre-tokens, which the model takes directly."""
+        if isinstance(chunk, bytes):
+            if self.drops_space and chunk.isalpha():  # ASCII letters only: nothing to fold but case
+                return self._model_ids(chunk.lower().decode())
+            chunk = chunk.decode()
         if self.simple and (m := _SIMPLE.fullmatch(chunk)):
             word, marks = m[1], m[2]
             if word and marks:
                 return self[self._key(word)] + self[self._key(marks)]
             word = (chunk.lower() if self.drops_space else chunk).translate(self.bytes_as_text)
-            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+            return self._model_ids(word)
         return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
+    def _model_ids(self, word: str) -> bytes:
+        return array("I", [t.id for t in self._tokenize(word)]).tobytes()
+
     def _key(self, chunk: str) -> bytes | str:
         return chunk.encode() if self.drops_space else chunk
 
