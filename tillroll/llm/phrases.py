@@ -23,23 +23,25 @@ the phrase's bytes, an empty table gives an empty result, and other columns are
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import hand_over_small_batches, read_table, small_enough, stored
 
 LONGEST = 5
+# Lengths counted in one reading of the texts; few phrases are left to grow by the last.
+GROWTH = ((2,), (3,), (4, LONGEST))
 SUPPORT = 100
 TOP = 2000
 # Words opened per language at first, and by how much more each time a language is not settled.
-FIRST_OPEN, MORE = 8 * TOP, 8
+FIRST_OPEN, MORE = 32 * TOP, 8
 # Most bits of the set of phrases that may grow (64 MB), and bits per phrase below that.
 BITS, BITS_PER_PHRASE = 1 << 29, 16
 # Words counted at once.
@@ -117,25 +119,45 @@ def _distinct_runs(ids: np.ndarray, starts: np.ndarray, length: int, n_ids: int)
     return one, counts
 
 
-def count_block(lang: str, tokens: list[bytes], length: int, opened: PhraseSet | None, grown: PhraseSet | None) -> tuple[list[str], np.ndarray]:
-    """The phrases of ``length`` words among ``tokens`` that may be grown, and how often each occurs."""
-    numbers = _Numbers({_BREAK: 0})
-    ids = np.array(list(map(numbers.__getitem__, tokens)) + [0] * length, dtype=np.int64)
-    whole = ids[:-length] > 0
-    for k in range(1, length):
-        whole &= ids[k : k - length] > 0
-    starts = np.flatnonzero(whole)
-    words = list(numbers)
-    if length > 1:
+@dataclass(frozen=True)
+class Frontier:
+    """Which phrases may be grown: open words, all frequent words, and the phrases grown last (of ``length`` words)."""
+
+    opened: PhraseSet
+    frequent: PhraseSet
+    grown: PhraseSet | None = None
+    length: int = 1
+
+    def starts(self, lang: str, words: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
+        """Where phrases of ``length`` words begin that have an open word at an end and a grown phrase at each open end."""
         hashes = word_hashes(lang, words)
-        is_open = opened.has(hashes)
+        ids = np.where(self.frequent.has(hashes)[ids], ids, 0)
+        is_open, starts = self.opened.has(hashes), _whole_runs(ids, length)
         first, last = is_open[ids[starts]], is_open[ids[starts + length - 1]]
         starts, first, last = (a[first | last] for a in (starts, first, last))
-        if length > 2:
-            part = lambda shift: reduce(longer_hash, (hashes[ids[starts + shift + k]] for k in range(length - 1)))
-            starts = starts[first & grown.has(part(0)) | last & grown.has(part(1))]
-    one, counts = _distinct_runs(ids, starts, length, len(words))
-    return [b" ".join([words[i] for i in run]).decode() for run in ids[one[:, None] + np.arange(length)].tolist()], counts
+        if self.grown:
+            part = lambda at: self.grown.has(reduce(longer_hash, (hashes[ids[at + k]] for k in range(self.length))))
+            starts = starts[(~first | part(starts)) & (~last | part(starts + length - self.length))]
+        return starts
+
+
+def _whole_runs(ids: np.ndarray, length: int) -> np.ndarray:
+    """Where runs of ``length`` ids without a 0 begin; ``ids`` end with as many zeros at least."""
+    whole = ids > 0
+    for k in range(1, length):
+        whole[:-k] &= ids[k:] > 0
+    return np.flatnonzero(whole)
+
+
+def count_block(lang: str, tokens: list[bytes], lengths: Iterable[int], frontier: Frontier | None) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The phrases among ``tokens`` that may be grown, or all single words, and how often each occurs; by length."""
+    numbers = _Numbers({_BREAK: 0})
+    ids = np.array(list(map(numbers.__getitem__, tokens)) + [0] * LONGEST, dtype=np.int64)
+    words = list(numbers)
+    for length in lengths:
+        starts = frontier.starts(lang, words, ids, length) if frontier else _whole_runs(ids, length)
+        one, counts = _distinct_runs(ids, starts, length, len(words))
+        yield [b" ".join([words[i] for i in run]).decode() for run in ids[one[:, None] + np.arange(length)].tolist()], counts
 
 
 def _parts_of(text: str) -> Iterator[str]:
@@ -147,12 +169,12 @@ def _parts_of(text: str) -> Iterator[str]:
         start = stop
 
 
-def count_phrases(texts: DataFrame, length: int, opened: Broadcast | None = None, grown: Broadcast | None = None) -> DataFrame:
-    """Rows (lang, phrase, n) over all ``texts`` (lang, text), for the phrases of ``length`` words that may be grown."""
+def count_phrases(texts: DataFrame, lengths: Iterable[int] = (1,), frontier: Frontier | None = None) -> DataFrame:
+    """Rows (lang, phrase, n) over all ``texts`` (lang, text), for the phrases of these lengths that may be grown."""
+    held = texts.sparkSession.sparkContext.broadcast(frontier)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting = {}, 0
-        sets = [s and s.value for s in (opened, grown)]
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 for part in _parts_of(text):
@@ -162,14 +184,14 @@ def count_phrases(texts: DataFrame, length: int, opened: Broadcast | None = None
                     tokens.append(_BREAK)
                     n_waiting += len(tokens)
                     if n_waiting >= BLOCK_WORDS:
-                        yield from counted(waiting, sets)
+                        yield from counted(waiting)
                         waiting, n_waiting = {}, 0
-        yield from counted(waiting, sets)
+        yield from counted(waiting)
 
-    def counted(waiting: dict[str, list[bytes]], sets: list) -> Iterator[pa.RecordBatch]:
+    def counted(waiting: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, tokens in waiting.items():
-            phrases, counts = count_block(lang, tokens, length, *sets)
-            yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "n": counts})
+            for phrases, counts in count_block(lang, tokens, lengths, held.value):
+                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "n": counts})
 
     hand_over_small_batches()
     found = texts.mapInArrow(count, "lang string, phrase string, n bigint")
@@ -223,14 +245,13 @@ def _top(found: DataFrame, top: int) -> DataFrame:
 
 def collocations(docs: DataFrame, top: int = TOP, support: int = SUPPORT, first_open: int = FIRST_OPEN) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a (its count), l and r (of its parts), n (all words), score."""
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    words = stored(count_phrases(texts, 1), "phrases")
+    words = stored(count_phrases(texts), "phrases")
     totals = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "phrases")
     frequent, open_now, settled = stored(words.where(F.col("n") >= support), "phrases"), first_open, []
     while True:
         marked = stored(_words_to_open(frequent, open_now), "phrases")
-        phrases = _grown(spark, texts, marked.where("is_open").drop("is_open"), support)
+        phrases = _grown(texts, marked, support)
         best = stored(_top(not_contained(scored(phrases, totals), phrases), top), "phrases")
         # What a phrase with an unopened word at an end could score at most.
         closed = marked.where("not is_open").groupBy("lang").agg(F.min("n").alias("least"))
@@ -244,13 +265,14 @@ def collocations(docs: DataFrame, top: int = TOP, support: int = SUPPORT, first_
         open_now *= MORE
 
 
-def _grown(spark: SparkSession, texts: DataFrame, open_words: DataFrame, support: int) -> DataFrame:
+def _grown(texts: DataFrame, words: DataFrame, support: int) -> DataFrame:
     """All phrases (lang, phrase, n) of at least ``support`` occurrences that begin or end with an open word, and those words."""
-    levels, opened, grown = [open_words], spark.sparkContext.broadcast(phrase_set(open_words)), None
-    for length in range(2, LONGEST + 1):
-        levels.append(stored(count_phrases(texts, length, opened, grown).where(F.col("n") >= support), "phrases"))
-        if length < LONGEST:
-            grown = spark.sparkContext.broadcast(phrase_set(levels[-1]))
+    levels = [words.where("is_open").drop("is_open")]
+    frontier = Frontier(phrase_set(levels[0]), phrase_set(words))
+    for lengths in GROWTH:
+        levels.append(stored(count_phrases(texts, lengths, frontier).where(F.col("n") >= support), "phrases"))
+        if lengths is not GROWTH[-1]:
+            frontier = replace(frontier, grown=phrase_set(levels[-1]), length=lengths[-1])
     return stored(reduce(DataFrame.union, levels), "phrases")
 
 
