@@ -72,9 +72,12 @@ def test_line_links_equal_those_of_all_pairs(spark):
         lines.add(" ".join(words))
     lines = sorted(lines)
     sets, root = [line_dedup.shingles(x) for x in lines], list(range(len(lines)))
-    common = line_dedup.common_shingles(sets, sets)
     sizes = np.array([len(s) for s in sets])
-    assert common[0, 1] == len(sets[0] & sets[1])
+    common = np.array([[len(a & b) for b in sets] for a in sets])
+    ours = np.arange(len(lines)) % 3 == 0
+    line, number = line_dedup.shingle_rows(lines)
+    assert (np.bincount(line) == sizes).all()
+    assert (line_dedup.common_shingles(line, number, ours) == common[ours][:, ~ours]).all()
     near = common >= line_dedup.SIMILARITY * (sizes[:, None] + sizes[None, :] - common)
     for a, b in zip(*np.nonzero(near)):
         root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root] if root[a] != root[b] else root

@@ -40,6 +40,8 @@ _RUN = 1 << 15
 # Shingles of a block compared at once.
 _COLUMNS = 1 << 13
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
+# Weights of the characters in a shingle's 64-bit hash, by doubling.
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 3, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,7 +113,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _has_shingles() -> Column:
     """Whether a line is long enough to be like another one without being equal."""
-    return F.length(F.trim("line")) >= SHINGLE_CHARS
+    return F.length(F.trim(F.translate("line", "\t\r\x0b\x0c", "    "))) >= SHINGLE_CHARS
 
 
 def _alike_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -159,21 +161,37 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFram
     return met.select("m.root", "m.outside", "m.line").mapInPandas(_compare_blocks, "a bigint, b bigint").distinct()
 
 
-def common_shingles(ours: list[set[str]], others: list[set[str]]) -> np.ndarray:
-    """How many shingles each of ``ours`` shares with each of ``others``."""
-    columns = {s: k for k, s in enumerate(set().union(*ours) & set().union(*others))}
-    total, sides = np.zeros((len(ours), len(others)), dtype=np.float32), []
-    for sets in (ours, others):
-        rows = [[columns[s] for s in own if s in columns] for own in sets]
-        row, column = np.repeat(np.arange(len(sets)), [len(r) for r in rows]), np.array([c for r in rows for c in r], dtype=np.int64)
-        order = np.argsort(column)
-        sides.append((len(sets), row[order], column[order]))
-    for first in range(0, len(columns), _COLUMNS):
-        parts = []
-        for n, row, column in sides:
-            a, b = np.searchsorted(column, (first, first + _COLUMNS))
-            parts.append(np.zeros((n, min(_COLUMNS, len(columns) - first)), dtype=np.float32))
-            parts[-1][row[a:b], column[a:b] - first] = 1
+def shingle_rows(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct shingles, as pairs (line, number of the shingle) in order."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    for step, factor in zip((1, 2, 4), _FACTORS):  # hashes of 2, 4 and 8 characters
+        codes = codes[:-step] * factor + codes[step:]
+    sizes = np.array([len(line) for line in lines])
+    own = np.maximum(sizes - SHINGLE_CHARS + 1, 0)
+    line = np.repeat(np.arange(len(lines)), own)
+    places = np.arange(len(line)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(own) + own, own)
+    numbers = np.unique(codes[places], return_inverse=True)[1]
+    pairs = np.unique(line << 32 | numbers)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def common_shingles(line: np.ndarray, number: np.ndarray, is_ours: np.ndarray) -> np.ndarray:
+    """How many shingles each line of ours shares with each of the others."""
+    mine, n = is_ours[line], int(number.max(initial=-1)) + 1
+    shared = (np.bincount(number[mine], minlength=n) > 0) & (np.bincount(number[~mine], minlength=n) > 0)
+    column, place = np.cumsum(shared) - 1, np.where(is_ours, np.cumsum(is_ours), np.cumsum(~is_ours)) - 1
+    total, sides = np.zeros((is_ours.sum(), (~is_ours).sum()), dtype=np.float32), []
+    for side in (mine, ~mine):
+        found = side & shared[number]
+        rows, columns = place[line[found]], column[number[found]]
+        order = np.argsort(columns)
+        sides.append((rows[order], columns[order]))
+    for first in range(0, int(shared.sum()), _COLUMNS):
+        width, parts = min(_COLUMNS, int(shared.sum()) - first), []
+        for (rows, columns), height in zip(sides, total.shape):
+            a, b = np.searchsorted(columns, (first, first + width))
+            parts.append(np.zeros((height, width), dtype=np.float32))
+            parts[-1][rows[a:b], columns[a:b] - first] = 1
         total += parts[0] @ parts[1].T
     return total
 
@@ -183,12 +201,12 @@ def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = set()
         for roots, outside, lines in zip(batch["root"], batch["outside"], batch["line"]):
-            sets, outside = [shingles(line) for line in lines], outside.astype(bool)
-            sizes, ours, others = np.array([len(s) for s in sets]), np.flatnonzero(outside), np.flatnonzero(~outside)
-            common = common_shingles([sets[k] for k in ours], [sets[k] for k in others])
-            near = common >= SIMILARITY * (sizes[ours][:, None] + sizes[others][None, :] - common)
-            a, b = np.nonzero(near & (roots[ours][:, None] != roots[others][None, :]))
-            found.update(zip(roots[ours[a]].tolist(), roots[others[b]].tolist()))
+            outside = outside.astype(bool)
+            line, number = shingle_rows(lines)
+            sizes, common = np.bincount(line, minlength=len(lines)), common_shingles(line, number, outside)
+            near = common >= SIMILARITY * (sizes[outside][:, None] + sizes[~outside][None, :] - common)
+            a, b = np.nonzero(near & (roots[outside][:, None] != roots[~outside][None, :]))
+            found.update(zip(roots[outside][a].tolist(), roots[~outside][b].tolist()))
         yield pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
 
 

@@ -22,6 +22,7 @@ the phrase's bytes, an empty table gives an empty result, and other columns are
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -29,6 +30,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ FIRST_OPEN, MORE = 32 * TOP, 8
 # Most bits of the set of phrases that may grow (64 MB), and bits per phrase below that.
 BITS, BITS_PER_PHRASE = 1 << 29, 16
 # Words counted at once.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 21
 # First steps of the last ranking are taken in so many parts of each language.
 PARTS = 64
 
@@ -149,15 +151,26 @@ def _whole_runs(ids: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
-def count_block(lang: str, tokens: list[bytes], lengths: Iterable[int], frontier: Frontier | None) -> Iterator[tuple[list[str], np.ndarray]]:
-    """The phrases among ``tokens`` that may be grown, or all single words, and how often each occurs; by length."""
-    numbers = _Numbers({_BREAK: 0})
-    ids = np.array(list(map(numbers.__getitem__, tokens)) + [0] * LONGEST, dtype=np.int64)
-    words = list(numbers)
-    for length in lengths:
-        starts = frontier.starts(lang, words, ids, length) if frontier else _whole_runs(ids, length)
-        one, counts = _distinct_runs(ids, starts, length, len(words))
-        yield [b" ".join([words[i] for i in run]).decode() for run in ids[one[:, None] + np.arange(length)].tolist()], counts
+class Block:
+    """Words of one language, numbered, with a 0 between pieces."""
+
+    def __init__(self):
+        self.numbers, self.ids, self.size = _Numbers({_BREAK: 0}), [], 0
+
+    def add(self, text: str) -> None:
+        self.ids.append(np.array([*map(self.numbers.__getitem__, words_of(text)), 0], dtype=np.int64))
+        self.size += len(self.ids[-1])
+
+    def counts(self, lang: str, lengths: Iterable[int], frontier: Frontier | None) -> Iterator[pa.RecordBatch]:
+        """Rows (lang, phrase, n): the phrases of the block that may be grown, or all single words, and how often each occurs."""
+        ids, words = np.concatenate([*self.ids, np.zeros(LONGEST, dtype=np.int64)]), list(self.numbers)
+        texts = pa.array(words, pa.binary()).cast(pa.string())
+        for length in lengths:
+            starts = frontier.starts(lang, words, ids, length) if frontier else _whole_runs(ids, length)
+            one, counts = _distinct_runs(ids, starts, length, len(words))
+            parts = [texts.take(pa.array(ids[one + k])) for k in range(length)]
+            phrases = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+            yield pa.record_batch({"lang": pa.array([lang]).take(pa.array(np.zeros(len(one), dtype=np.int64))), "phrase": phrases, "n": counts})
 
 
 def _parts_of(text: str) -> Iterator[str]:
@@ -174,24 +187,19 @@ def count_phrases(texts: DataFrame, lengths: Iterable[int] = (1,), frontier: Fro
     held = texts.sparkSession.sparkContext.broadcast(frontier)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_waiting = {}, 0
+        blocks = defaultdict(Block)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 for part in _parts_of(text):
-                    tokens = waiting.setdefault(lang, [])
-                    n_waiting -= len(tokens)
-                    tokens += words_of(part)
-                    tokens.append(_BREAK)
-                    n_waiting += len(tokens)
-                    if n_waiting >= BLOCK_WORDS:
-                        yield from counted(waiting)
-                        waiting, n_waiting = {}, 0
-        yield from counted(waiting)
-
-    def counted(waiting: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
-        for lang, tokens in waiting.items():
-            for phrases, counts in count_block(lang, tokens, lengths, held.value):
-                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "n": counts})
+                    blocks[lang].add(part)
+            if sum(b.size for b in blocks.values()) >= BLOCK_WORDS:
+                yield from counted(blocks)
+                blocks.clear()
+        yield from counted(blocks)
+
+    def counted(blocks: dict[str, Block]) -> Iterator[pa.RecordBatch]:
+        for lang, block in blocks.items():
+            yield from block.counts(lang, lengths, held.value)
 
     hand_over_small_batches()
     found = texts.mapInArrow(count, "lang string, phrase string, n bigint")
