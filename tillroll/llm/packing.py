@@ -4,9 +4,9 @@ Documents become pieces of at most the sequence length; only longer documents
 are cut.  What matters for packing is how many pieces there are of each length,
 a table that never has more rows than a sequence has tokens.  Bin completion
 plans on that table: around the largest piece left it searches fillings of the
-rest by branch and bound, takes best fit as the first solution to beat, skips
-dominated fillings (a smaller piece where a larger one fits as well) and bounds
-the waste.  Each filling is used as often as the counts allow, so the plan stays
+rest by branch and bound, largest pieces and as many as fit first, and bounds the
+waste.  The plan of best fit over all pieces is the solution to beat: it is kept
+where the completed bins are not fewer.  Each filling is used as often as the counts allow, so the plan stays
 small however many pieces there are.  Spark then numbers the pieces within
 their length and places each by its number.
 
@@ -17,8 +17,7 @@ gives an empty result.  Other columns of the pieces are passed on.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,61 +31,91 @@ END_ID = 1
 # Fillings examined around one largest piece before the best so far is taken.
 SEARCH_STEPS = 400
 # Pieces of one length that are numbered in one task.
-NUMBERED_TOGETHER = 500_000
+NUMBERED_TOGETHER = 100_000
 
-Filling = tuple[int, ...]
+# Pieces in one sequence: (length, how many), largest first.
+Filling = tuple[tuple[int, int], ...]
 
 
 def best_filling(gap: int, lengths: list[int], counts: dict[int, int]) -> Filling:
-    """Lengths (largest first) that fill ``gap`` with the least waste found; ``lengths`` ascend."""
-
-    def fitting(room: int, below: int) -> int:
-        """Index of the largest length within the room and the limit, or -1."""
-        return bisect_right(lengths, min(room, below)) - 1
-
+    """Pieces that fill ``gap`` with the least waste found; ``lengths`` ascend."""
     best, waste, steps = (), gap, 0
 
-    def search(chosen: Filling, room: int) -> None:
+    def search(chosen: Filling, room: int, below: int) -> None:
+        """Continue ``chosen`` with pieces whose length has an index under ``below``, as many of each as fit first."""
         nonlocal best, waste, steps
         if room < waste:
             best, waste = chosen, room
-        i = fitting(room, chosen[-1] if chosen else gap)
-        while i >= 0 and waste and steps < SEARCH_STEPS:
+        for i in range(min(below, bisect_right(lengths, room)) - 1, -1, -1):
             length = lengths[i]
-            steps += 1
-            if chosen.count(length) < counts[length]:
-                # With a smaller piece first, no later one is larger: below this the waste cannot shrink.
-                if not chosen and length * _most_pieces(room, lengths[0]) <= gap - waste:
-                    return
-                search((*chosen, length), room - length)
-                if lengths[i] == room:
+            # No later piece is larger, and no more of them fit than of the smallest.
+            if room - length * (room // lengths[0]) >= waste:
+                return
+            for n in range(min(counts[length], room // length), 0, -1):
+                steps += 1
+                search((*chosen, (length, n)), room - n * length, i)
+                if not waste or steps >= SEARCH_STEPS:
                     return
-            i -= 1
 
-    search((), gap)
+    search((), gap, len(lengths))
     return best
 
 
-def _most_pieces(room: int, smallest: int) -> int:
-    return max(1, room // smallest)
-
-
-def plan_fillings(counts: dict[int, int], capacity: int) -> Iterator[tuple[Filling, int]]:
-    """Fillings and how many sequences use each, until no piece is left."""
-    counts = {n: c for n, c in counts.items() if c}
+def completed_bins(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Fillings around the largest piece left, and how many sequences use each, until no piece is left."""
+    counts, plan = {n: c for n, c in counts.items() if c}, []
     lengths = sorted(counts)
     while lengths:
         largest = lengths[-1]
         counts[largest] -= 1
-        filling = (largest, *best_filling(capacity - largest, lengths if counts[largest] else lengths[:-1], counts)) \
-            if largest < capacity and (len(lengths) > 1 or counts[largest]) else (largest,)
+        rest = dict(best_filling(capacity - largest, lengths if counts[largest] else lengths[:-1], counts))
         counts[largest] += 1
-        times = min(counts[n] // filling.count(n) for n in set(filling))
-        for n in set(filling):
-            counts[n] -= times * filling.count(n)
+        filling = {largest: 1 + rest.pop(largest, 0)} | rest
+        times = min(counts[n] // each for n, each in filling.items())
+        for n, each in filling.items():
+            counts[n] -= times * each
             if not counts[n]:
                 lengths.remove(n)
-        yield filling, times
+        plan.append((tuple(filling.items()), times))
+    return plan
+
+
+def best_fit_bins(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """The plan of best fit in order of decreasing length, sequences with equal fillings taken together."""
+    by_room: dict[int, list[tuple[Filling, int]]] = {}
+    rooms: list[int] = []
+
+    def add(room: int, filling: Filling, times: int) -> None:
+        if times:
+            if room not in by_room:
+                insort(rooms, room)
+            by_room.setdefault(room, []).append((filling, times))
+
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            k = bisect_left(rooms, length)
+            if k == len(rooms):
+                add(capacity, (), -(-left // (capacity // length)))
+                continue
+            room = rooms.pop(k)
+            for filling, times in by_room.pop(room):
+                # A sequence that took a piece is the best fit for the next one, until it has no more room.
+                each = room // length
+                full = min(times, left // each)
+                left -= full * each
+                add(room - each * length, (*filling, (length, each)), full)
+                last = left if full < times else 0
+                if last:
+                    add(room - last * length, (*filling, (length, last)), 1)
+                    left = 0
+                add(room, filling, times - full - bool(last))
+    return [group for groups in by_room.values() for group in groups]
+
+
+def plan_fillings(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Fillings and how many sequences use each: the completed bins, unless plain best fit needs fewer."""
+    return min(completed_bins(counts, capacity), best_fit_bins(counts, capacity), key=lambda plan: sum(times for _, times in plan))
 
 
 def placements(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -98,8 +127,7 @@ def placements(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     rows, used, sequence = [], dict.fromkeys(counts, 0), 0
     for filling, times in plan_fillings(counts, capacity):
         offset = 0
-        for length in dict.fromkeys(filling):
-            each = filling.count(length)
+        for length, each in filling:
             rows.append((length, used[length], used[length] + each * times, each, sequence, offset))
             used[length] += each * times
             offset += each * length
@@ -127,8 +155,8 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     spark = pieces.sparkSession
     pieces = stored(pieces, "packing")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    groups = F.lit(max([1, *counts.values()]) // NUMBERED_TOGETHER + 1)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), groups))
+    groups = spark.createDataFrame([(n, c // NUMBERED_TOGETHER + 1) for n, c in counts.items()], "length long, _groups long")
+    dealt = pieces.join(F.broadcast(groups), "length").withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), "_groups")).drop("_groups")
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
