@@ -12,9 +12,11 @@ windows of mostly placeholders whose values differ, do not count.  The check is
 over the whole document and over each stretch of it that is as long as the item, as
 a document may hold several copies with different values.
 
-Everything runs as DataFrame expressions.  Null and empty texts hold nothing.
-Items of fewer words than a window are too common to prove a leak and are left
-out, as are items with a null item_id.  Repeated items and repeated rows give the
+Items of fewer words than a window are found where a whole line or sentence of a
+document has the same words.
+
+Everything runs as DataFrame expressions.  Null and empty texts and empty tables hold
+nothing; texts may be of any length.  Items with a null item_id are left out.  Repeated items and repeated rows give the
 same findings once.  Extra columns are never read.
 """
 
@@ -114,6 +116,16 @@ def _covered(found: DataFrame, sizes: DataFrame) -> DataFrame:
     return rated.where(F.col("coverage") >= COVERAGE).drop("n", "n_windows")
 
 
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_hash, item_id): lines and sentences with the words of an item that is shorter than a window."""
+    joined = lambda text: F.array_join(F.filter(_words(text), lambda w: w != ""), " ")
+    short = items.select("item_id", joined(F.col("text")).alias("line")).where(F.size(F.split("line", " ")) < WINDOW_WORDS).where("line <> ''")
+    short = stored(short, "decontamination")
+    parts = F.explode(F.array_union(F.split("text", r"[\n\r]+"), F.split("text", r"[\n\r.!?]+")))
+    lines = docs.where(F.lit(short.limit(1).count() > 0)).select("doc_id", "text_hash", parts.alias("part"))
+    return lines.select("doc_id", "text_hash", joined(F.col("part")).alias("line")).join(small_enough(short), "line").drop("line").distinct()
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, item_id, coverage): the items that documents hold, and the share of their windows found."""
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
@@ -143,7 +155,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     leaks = _covered(counted.groupBy(*place).agg(F.count_distinct("w").alias("n")), sizes)
     leaks = leaks.groupBy("text_hash", "item_id").agg(F.max("coverage").alias("coverage"))
     found = candidates.select("doc_id", "text_hash", "item_id").distinct().join(leaks, ["text_hash", "item_id"])
-    return found.select("doc_id", "text_hash", "item_id", "coverage")
+    short = _short_leaks(docs, items).withColumn("coverage", F.lit(1.0))
+    return found.select("doc_id", "text_hash", "item_id", "coverage").union(short.select("doc_id", "text_hash", "item_id", "coverage"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def features(text: str) -> np.ndarray | None:
     """Hashed letter sequences of a text, scaled to length one; None without letters."""
     letters = _NOT_LETTERS.sub(" ", text.lower())
-    if not letters.strip():
+    if not any(map(str.isalpha, letters)):
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4")
     pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]

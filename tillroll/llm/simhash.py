@@ -66,13 +66,17 @@ def within_radius(values: np.ndarray, radius: int) -> np.ndarray:
     flips = np.where(bits, _ALL, np.uint64(0))
     counter = [np.zeros((n, planes.shape[1]), dtype=np.uint64) for _ in range(radius.bit_length())]
     gone = np.zeros_like(planes, shape=(n, planes.shape[1]))
+    # Values are near themselves and padding means nothing: neither keeps a block from being abandoned.
+    idle = np.zeros((n, lanes.shape[1]), dtype=np.uint8)
+    idle[np.arange(n), np.arange(n)] = idle[:, n:] = 1
+    idle = np.packbits(idle, axis=1, bitorder="little").view("<u8")
     for k in range(64):
         carry = planes[k][None, :] ^ flips[k][:, None]
         for digit in counter:
             digit ^= carry
             carry &= ~digit
         gone |= carry
-        if k % 8 == 7 and (_over(counter, radius) | gone == _ALL).all():
+        if k % 8 == 7 and (_over(counter, radius) | gone | idle == _ALL).all():
             break
     near = ~(_over(counter, radius) | gone)
     return np.unpackbits(near.view(np.uint8), axis=1, bitorder="little")[:, :n].astype(bool)

@@ -3,7 +3,7 @@
 Texts are folded first: lower case, letters of other scripts that look Latin,
 and digits or signs inside words that stand for letters (``1d10t``).  A single
 Aho-Corasick automaton then finds all lexicon entries at once.  An entry is the
-beginning of a word and has a weight; longer beginnings that labelled documents
+beginning of a word, or a whole word if it is short, and has a weight; longer beginnings that labelled documents
 show to be harmless are exception phrases, and the longest entry at a place
 wins, so an exception silences the shorter entry inside it.  The weights found
 are summed, normalised by the length of the text, and turned into a score.
@@ -42,8 +42,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 # Labelled documents used for learning, of each kind.
 TRAINING_TEXTS = 4_000
-# Beginnings of words considered as entries, and the most entries kept.
+# Beginnings of words considered as entries, and the most entries kept.  Shorter words are
+# considered whole; their entries end with a mark that no word has.
 ENTRY_LETTERS = (4, 10)
+WHOLE = "$"
 ENTRIES = 5_000
 
 
@@ -69,7 +71,8 @@ class Lexicon:
 
         found = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
-            found.add_word(entry, (len(entry), weight))
+            word = entry.removesuffix(WHOLE)
+            found.add_word(word, (len(word), weight, word != entry))
         if self.weights:
             found.make_automaton()
         return found
@@ -80,8 +83,10 @@ class Lexicon:
             return 0.0
         text = folded(text)
         longest: dict[int, tuple[int, float]] = {}
-        for end, (n, weight) in self.automaton.iter(text):
+        for end, (n, weight, whole) in self.automaton.iter(text):
             before = end - n
+            if whole and text[end + 1 : end + 2].isalpha():
+                continue
             if (before < 0 or not text[before].isalpha()) and n > longest.get(before, (0, 0))[0]:
                 longest[before] = (n, weight)
         return sum(w for _, w in longest.values()) / math.sqrt(max(1.0, len(text) / 100))
@@ -91,10 +96,10 @@ class Lexicon:
 
 
 def _beginnings(text: str) -> list[str]:
-    """Distinct beginnings of a text's words, and whole words shorter than the longest beginning."""
+    """Distinct beginnings of a text's words, and its short words as whole ones."""
     shortest, longest = ENTRY_LETTERS
-    words = {w[:longest] for w in _WORD.findall(folded(text)) if len(w) >= shortest}
-    return list({w[:n] for w in words for n in range(shortest, len(w) + 1)})
+    words = {w[:longest] for w in _WORD.findall(folded(text))}
+    return list({w[:n] for w in words for n in range(shortest, len(w) + 1)} | {w + WHOLE for w in words if len(w) < shortest})
 
 
 def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
