@@ -182,11 +182,11 @@ def arrival_lag(typed_hdr: DataFrame) -> DataFrame:
     """Per delivery and lag: headers dated that many days before the delivery's day.
 
     The delivery's day comes from its name (``d`` followed by ``yyyyMMdd``);
-    undated headers and names without a day are left out.
+    undated headers are left out, and a delivery whose name tells no day has a null lag.
     """
     day = F.try_to_date(F.regexp_extract(F.col("delivery"), r"^d([0-9]{8})$", 1), "yyyyMMdd")
     dated = typed_hdr.select("delivery", day.alias("delivery_dt"), "tran_dt").where(
-        F.col("delivery_dt").isNotNull() & F.col("tran_dt").isNotNull()
+        F.col("tran_dt").isNotNull()
     )
     return dated.groupBy("delivery", F.datediff("delivery_dt", "tran_dt").alias("lag_days")).agg(
         F.count(F.lit(1)).cast("bigint").alias("headers")

@@ -77,6 +77,6 @@ dated AS (
     FROM typed_hdr
 )
 SELECT delivery, CAST(delivery_dt - tran_dt AS INTEGER) AS lag_days, count(*) AS headers
-FROM dated WHERE delivery_dt IS NOT NULL AND tran_dt IS NOT NULL
+FROM dated WHERE tran_dt IS NOT NULL
 GROUP BY ALL
 """

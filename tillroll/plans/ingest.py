@@ -17,7 +17,8 @@ folder per appended delivery and write attempt
 headers, and the ingest log row, written after both, names the attempt that
 counts: folders of an attempt that died before its log row are never read, and
 a retry simply writes a new attempt.  Nothing is overwritten or deleted, and
-the log is append-only, one folder per run.
+the log is append-only, one folder per run.  Delivery rows that are not appended
+are kept in the same way, with the reason (``BasketStore.left_out``).
 
 Only small metadata reaches the Spark driver: the mark, per-delivery counts of
 rows per date, and the counts of violations.
@@ -43,6 +44,10 @@ from tillroll.sources.workspace import new_run_dir
 HDR_COLS = [f.name for f in schemas.TRAN_HDR.fields]
 DTL_COLS = [f.name for f in schemas.TRAN_DTL.fields]
 
+LEFT_OUT_COLS = ["kind", "tran_id", "store_id", "member_id", "product_id", "qty", "amt", "tran_dt"]
+LEFT_OUT_SCHEMA = ("kind string, tran_id string, store_id int, member_id bigint, product_id bigint, qty int, "
+                   "amt decimal(10,2), tran_dt date, reason string, batch string")
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.IntegerType()),
@@ -190,7 +195,7 @@ class BasketStore:
         return self._written | {(r["delivery"], r["attempt"]) for r in self.log() if r["status"] == "appended" and r["attempt"]}
 
     def appended(self, table: str) -> DataFrame | None:
-        """Rows appended by deliveries, with their ``batch`` (delivery) column."""
+        """Rows appended by deliveries, with their ``batch`` (delivery) and ``attempt``."""
         schema = schemas.TRAN_HDR if table == "tran_hdr" else schemas.TRAN_DTL
         path = f"{self.root}/{table}"
         committed = self.committed()
@@ -201,8 +206,7 @@ class BasketStore:
         )
         keys = [f"{d}/{a}" for d, a in committed]
         df = self.spark.read.schema(full).parquet(path)
-        df = df.where(F.concat_ws("/", "batch", "attempt").isin(*keys))
-        return df.drop("attempt")
+        return df.where(F.concat_ws("/", "batch", "attempt").isin(*keys))
 
     def hdr(self) -> DataFrame:
         extra = self.appended("tran_hdr")
@@ -240,6 +244,28 @@ class BasketStore:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_left_out(self, flagged: DataFrame, outcomes: list[Outcome]) -> None:
+        """Keep every delivery row that is not appended, with its reason; the rows count once the outcomes are logged."""
+        attempt = uuid.uuid4().hex
+        for o in outcomes:
+            o.attempt = o.attempt or attempt
+        taken = self.spark.createDataFrame([(o.delivery, o.attempt, o.status, o.mark) for o in outcomes],
+                                           "delivery string, attempt string, status string, _mark date")
+        rows = flagged.join(F.broadcast(taken), "delivery").where(
+            (F.col("status") != "appended") | ~_after_col(F.col("tran_dt"), F.col("_mark")))
+        reason = F.when(F.col("status") == "appended", "not after the mark").when(F.col("status") == "closed", "delivery has no new header").when(
+            ~F.col("conform_ok"), "value does not fit").when(F.col("static_bad"), "missing, unknown or stored key").otherwise("delivery rejected")
+        rows.select(*LEFT_OUT_COLS, reason.alias("reason"), F.col("delivery").alias("batch"), "attempt").write.mode("append").partitionBy(
+            "batch", "attempt").parquet(f"{self.root}/left_out")
+
+    def left_out(self) -> DataFrame:
+        """Delivery rows that were not appended: their typed values, kind, delivery (``batch``) and reason."""
+        logged = self.spark.createDataFrame([(r["delivery"], r["attempt"]) for r in self.log() if r["attempt"]], "batch string, attempt string").distinct()
+        if not versions.exists(self.spark, f"{self.root}/left_out"):
+            return self.spark.createDataFrame([], LEFT_OUT_SCHEMA)
+        full = f"{LEFT_OUT_SCHEMA}, attempt string"
+        return self.spark.read.schema(full).parquet(f"{self.root}/left_out").join(F.broadcast(logged), ["batch", "attempt"], "left_semi").drop("attempt")
+
     # ------------------------------------------------------------ log
 
     def _log_schema(self):
@@ -414,6 +440,8 @@ class Ingestor:
                 mark = o.latest_dt if mark is None else max(mark, o.latest_dt)
                 appended_headers += o.headers_appended
         self._flush(flagged)
+        if new_log:
+            self.store.write_left_out(flagged, new_log)
         self.store.write_log(self.run, new_log)
         return outcomes
 

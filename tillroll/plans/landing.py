@@ -59,20 +59,25 @@ def _typed(clean: Column, kind: DataType) -> Column:
     return parse_money(clean) if name.startswith("decimal") else parse_integer(clean, name)
 
 
-def typed_records(split: DataFrame, target: str) -> DataFrame:
-    """Rows (file_name, record, reason, the columns of ``target``); reason is null if the record fits."""
+def typed_records(split: DataFrame, target: str, exact_text: bool = False) -> DataFrame:
+    """Rows (file_name, place, record, reason, the columns of ``target``); reason is null if the record fits.
+
+    ``place`` counts a file's records.  ``exact_text`` keeps the white space around text values.
+    """
     schema, needed = TARGETS[target]
     rows = split.where((F.col("target") == target) & F.col("refusal").isNull()).select(
-        "file_name", "header", F.explode("records").alias("record")).withColumn("fields", csv_fields(F.col("record")))
+        "file_name", "header", F.posexplode("records").alias("place", "record")).withColumn("fields", csv_fields(F.col("record")))
     place = {c: F.array_position("header", F.lit(c)).cast("int") - 1 for c in schema.names}
-    texts = rows.select("file_name", "record", (F.size("fields") != F.size("header")).alias("uneven"),
+    texts = rows.select("file_name", "place", "record", "header", "fields", (F.size("fields") != F.size("header")).alias("uneven"),
                         *(clean_text(F.get("fields", place[c])).alias(c) for c in schema.names))
     typed = {f.name: _typed(F.col(f.name), f.dataType) for f in schema.fields}
     reason = _first([(F.col("uneven"), "field count"),
                      *((fails(F.col(c), typed[c]), f"{c} does not fit") for c in schema.names),
                      *((too_long(F.col(f.name)), f"{f.name} is too long") for f in schema.fields if f.dataType.simpleString() == "string"),
                      *((F.col(c).isNull(), f"{c} is missing") for c in needed)])
-    return texts.select("file_name", "record", reason.alias("reason"), *(typed[c].alias(c) for c in schema.names))
+    if exact_text:
+        typed |= {f.name: F.when(F.col(f.name).isNotNull(), F.get("fields", place[f.name])) for f in schema.fields if f.dataType.simpleString() == "string"}
+    return texts.select("file_name", "place", "record", reason.alias("reason"), *(typed[c].alias(c) for c in schema.names))
 
 
 def load_landed(files: DataFrame, warehouse: Warehouse) -> DataFrame:
