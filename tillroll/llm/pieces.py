@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,15 +32,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, hand_over_small_batches, read_table
-from tillroll.llm.recent import Recent
 
 MODEL = "piece_bpe_32k.model"
 # Words segmented once for all tasks, and the longest of them in characters: some 10 MB in all.
 FREQUENT_WORDS, WORD_CHARS = 100_000, 64
 # Distinct words that a task counts before it hands its counts on.
 COUNTED_WORDS = 500_000
+# A word that occurs less often among these is rare enough to be segmented where it stands.
+COUNTED_TIMES = 4
 # Rarer words whose ids a worker remembers.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 400_000
 MARK = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
 
@@ -77,12 +79,11 @@ class PieceModel:
         text = f" {text}"
         return _MARKED_WORD.findall(text.replace(MARK, " ")) if self.by_word else [text]
 
-    def ids(self, word: str) -> bytes:
-        """The ids of a word with its white space, as little-endian 32-bit integers; the library adds the first mark."""
-        return np.array(self.library.encode(word[1:]), dtype="<i4").tobytes() if len(word) > 1 or not self.by_word else self._lone_space()
-
-    def _lone_space(self) -> bytes:
-        return np.array([self.library.piece_to_id(MARK)], dtype="<i4").tobytes()
+    def ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words with their white space, as little-endian 32-bit integers; the library adds the first mark."""
+        found = self.library.encode([word[1:] for word in words], num_threads=1)
+        lone = array("i", [self.library.piece_to_id(MARK)]).tobytes()
+        return [lone if word == " " else array("i", ids).tobytes() for word, ids in zip(words, found)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids."""
@@ -104,15 +105,21 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-class WordTable(Recent):
-    """Ids by word: the frequent words' from the corpus table, others' as they are met."""
+class WordTable:
+    """Ids by word: the frequent words' from the corpus table, others' as a worker meets them."""
 
     def __init__(self, frequent: dict[str, bytes], model: bytes):
-        super().__init__(REMEMBERED_WORDS)
-        self.frequent, self.model = frequent, piece_model(model)
+        self.frequent, self.known, self.model = frequent, dict(frequent), piece_model(model)
 
-    def compute(self, word: str) -> bytes:
-        return self.frequent.get(word) or self.model.ids(word)
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts; each word that is not known yet is segmented once for all of them."""
+        words = [self.model.words(t or "") for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        if len(self.known) + len(new) > len(self.frequent) + REMEMBERED_WORDS:
+            self.known = dict(self.frequent)
+            new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self.model.ids(new)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +128,7 @@ def _word_table(table) -> WordTable:
 
 
 def word_counts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Rows (word, n): how often each marked word of up to ``WORD_CHARS`` characters occurs in all texts."""
+    """Rows (word, n): how often marked words of up to ``WORD_CHARS`` characters occur in all texts, but for rare ones."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = Counter()
@@ -134,7 +141,7 @@ def word_counts(docs: DataFrame, model: bytes) -> DataFrame:
         yield as_frame(found)
 
     def as_frame(found: Counter) -> pd.DataFrame:
-        short = [(w, n) for w, n in found.items() if len(w) <= WORD_CHARS]
+        short = [(w, n) for w, n in found.items() if n >= COUNTED_TIMES and len(w) <= WORD_CHARS]
         return pd.DataFrame(short, columns=["word", "n"]).astype({"n": "int64"})
 
     hand_over_small_batches()
@@ -144,8 +151,8 @@ def word_counts(docs: DataFrame, model: bytes) -> DataFrame:
 
 def frequent_word_ids(docs: DataFrame, model: bytes) -> dict[str, bytes]:
     """The ids of the most frequent words of all texts, each segmented once."""
-    segment = F.pandas_udf(lambda words: words.map(piece_model(model).ids), "binary")
-    frequent = word_counts(docs, model).where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    segment = F.pandas_udf(lambda words: pd.Series(piece_model(model).ids(words.tolist())), "binary")
+    frequent = word_counts(docs, model).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     spread = frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
     return {r["word"]: bytes(r["ids"]) for r in spread.select("word", segment("word").alias("ids")).collect()}
 
@@ -156,8 +163,7 @@ def piece_ids(docs: DataFrame, model: bytes) -> Column:
     table = docs.sparkSession.sparkContext.broadcast((model, frequent))
 
     def encode(texts: pa.Array) -> pa.Array:
-        known = _word_table(table)
-        parts = [b"".join(map(known.__getitem__, known.model.words(t or ""))) for t in texts.to_pylist()]
+        parts = _word_table(table).ids(texts.to_pylist())
         offsets = np.append(0, np.cumsum([len(p) // 4 for p in parts])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(parts), dtype="<i4"))
 
