@@ -90,6 +90,8 @@ class Outcome:
     origin: str | None = None
 
 
+# Marks the runs in the log that recovered baskets instead of taking deliveries.
+RECOVERY = "-recovery-"
 # Most rows a side whose exact size is known may have to be broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -378,7 +380,8 @@ class Ingestor:
         self.store = store
         self.members = members
         self.products = products
-        self.run = run or uuid.uuid4().hex
+        # Runs are named so that their order is that of their names.
+        self.run = run or f"{len(store.log()):012d}-{uuid.uuid4().hex}"
         # Which caller step applied a delivery (a stream's micro-batch id), kept in the log.
         self.origin: str | None = None
         self._pending: list[Outcome] = []

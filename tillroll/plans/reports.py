@@ -73,7 +73,7 @@ def lines_with_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
     )
 
 
-def _desc_nulls_last_then_key(measure: str, key: str) -> list:
+def largest_first(measure: str, key: str) -> list:
     return [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_first()]
 
 
@@ -82,7 +82,7 @@ def _desc_nulls_last_then_key(measure: str, key: str) -> list:
 def total_sales_by_member(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
     b = baskets(hdr, dtl)
     out = b.groupBy("member_id").agg(exact_sum(F.col("basket_amt")).alias("total_sale"))
-    return out.orderBy(*_desc_nulls_last_then_key("total_sale", "member_id"))
+    return out.orderBy(*largest_first("total_sale", "member_id"))
 
 
 def avg_basket_by_member(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def avg_basket_by_member(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
         half_up_mean(F.col("_s"), F.col("_n")).alias("avg_sale"),
         F.col("num_trans").cast("bigint").alias("num_trans"),
     )
-    return out.orderBy(*_desc_nulls_last_then_key("avg_sale", "member_id"))
+    return out.orderBy(*largest_first("avg_sale", "member_id"))
 
 
 def yearly_sales_by_member(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def yearly_sales_by_member(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
     return out.orderBy(F.col("member_id").asc_nulls_first(), F.col("year").asc_nulls_first())
 
 
-def _product_sums(dtl: DataFrame) -> DataFrame:
+def product_sums(dtl: DataFrame) -> DataFrame:
     return (
         dtl.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -121,26 +121,34 @@ def _product_sums(dtl: DataFrame) -> DataFrame:
     )
 
 
-def total_sales_by_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
+def product_totals(products_raw: DataFrame, sums: DataFrame) -> DataFrame:
     cat = catalogue(products_raw).select("product_id", "description")
-    out = _product_sums(dtl).join(cat, "product_id", "inner").select(
+    out = sums.join(cat, "product_id", "inner").select(
         "product_id",
         "description",
         F.col("_amt").cast("decimal(20,2)").alias("total_sale"),
         F.col("_qty").cast("bigint").alias("total_qty_sold"),
     )
-    return out.orderBy(*_desc_nulls_last_then_key("total_sale", "product_id"))
+    return out.orderBy(*largest_first("total_sale", "product_id"))
 
 
-def avg_sales_by_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
+def product_means(products_raw: DataFrame, sums: DataFrame) -> DataFrame:
     cat = catalogue(products_raw).select("product_id", "description")
-    out = _product_sums(dtl).join(cat, "product_id", "inner").select(
+    out = sums.join(cat, "product_id", "inner").select(
         "product_id",
         "description",
         half_up_mean(F.col("_amt"), F.col("_n_amt")).alias("avg_sale"),
         half_up_mean(F.col("_qty"), F.col("_n_qty")).alias("avg_qty_sold"),
     )
-    return out.orderBy(*_desc_nulls_last_then_key("avg_sale", "product_id"))
+    return out.orderBy(*largest_first("avg_sale", "product_id"))
+
+
+def total_sales_by_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
+    return product_totals(products_raw, product_sums(dtl))
+
+
+def avg_sales_by_product(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
+    return product_means(products_raw, product_sums(dtl))
 
 
 # ---------------------------------------------------------------- jobs

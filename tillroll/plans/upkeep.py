@@ -1,4 +1,4 @@
-"""Jobs that keep the retail store current: nightly ingestion, member corrections, lost baskets.
+"""Jobs that mend the retail store: member corrections and lost baskets.
 
 Each job continues what earlier runs left in the store and can be run again: a
 second run over the same input changes nothing.
@@ -7,84 +7,21 @@ second run over the same input changes nothing.
 from __future__ import annotations
 
 import uuid
-from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.joins import flag_membership, rows_matching
 from tillroll.plans.deliveries import conform_headers, conform_lines
 from tillroll.plans.dimensions import REG_DATE_SHIFT_YEARS, loaded_members
-from tillroll.plans.ingest import DTL_COLS, HDR_COLS, BasketStore, Ingestor, Outcome
+from tillroll.plans.ingest import DTL_COLS, HDR_COLS, RECOVERY, BasketStore, Outcome
 from tillroll.plans.landing import split_files, typed_records
-from tillroll.plans.storage import write_reports
+from tillroll.plans.nightly import take_new_deliveries
 from tillroll.sources.tables import RetailTables
 from tillroll.sources.warehouse import Warehouse, default_root
 from tillroll.sources.workspace import new_run_dir
 
-# Marks the runs in the log that recovered baskets instead of taking deliveries.
-RECOVERY = "-recovery-"
-
-
-# ---------------------------------------------------------------- nightly run
-
-def take_new_deliveries(store: BasketStore, daily_hdr: DataFrame, daily_dtl: DataFrame, members: DataFrame, products: DataFrame) -> int:
-    """Ingest the deliveries that the store has not taken before, in name order; returns how many there were."""
-    seen = store.spark.createDataFrame([(r["delivery"],) for r in store.log()], "delivery string").distinct()
-    new = [conform(rows.join(F.broadcast(seen), "delivery", "left_anti")) for conform, rows in ((conform_headers, daily_hdr), (conform_lines, daily_dtl))]
-    if not any(rows.limit(1).count() for rows in new):
-        return 0
-    # Runs are named so that their order is that of their names.
-    run = f"{len(store.log()):012d}-{uuid.uuid4().hex}"
-    ingestor = Ingestor(store, members.select("member_id"), products.select("product_id"), run)
-    return len(ingestor.apply_all(ingestor.prepare(*new)))
-
-
-def running_totals(store: BasketStore) -> DataFrame:
-    """Per delivery taken: status, and the stored headers, lines and sales right after it.
-
-    A line's amount counts from the delivery on that brought the later of the line and
-    its header, so one pass over the store gives the totals after every delivery.
-    """
-    log = sorted(store.log(), key=lambda r: (r["run"], r["seq"]))
-    steps = store.spark.createDataFrame(
-        [(k, None if RECOVERY in r["run"] else r["delivery"], r["status"], r["headers_appended"], r["lines_appended"], r["delivery"], r["attempt"])
-         for k, r in enumerate(log, 1)],
-        "step int, delivery string, status string, headers bigint, lines bigint, batch string, attempt string")
-
-    def stepped(base: DataFrame, table: str, *columns: str) -> DataFrame:
-        rows, extra = base.select(*columns, F.lit(0).alias("step")), store.appended(table)
-        if extra is None:
-            return rows
-        return rows.union(extra.join(F.broadcast(steps.select("batch", "attempt", "step")), ["batch", "attempt"]).select(*columns, "step"))
-
-    first = stepped(store.base_hdr, "tran_hdr", "tran_id").groupBy("tran_id").agg(F.min("step").alias("from_step"))
-    sums = stepped(store.base_dtl, "tran_dtl", "tran_id", "amt").groupBy("tran_id", "step").agg(F.sum("amt").alias("amt"))
-    gained = sums.join(first, "tran_id").groupBy(F.greatest("step", "from_step").alias("step")).agg(F.sum("amt").alias("gained"))
-    start = store.spark.createDataFrame([(0, None, None, store.base_hdr.count(), store.base_dtl.count(), None, None)], steps.schema)
-    so_far = Window.orderBy("step")  # one row per delivery
-    total = lambda c, kind: F.sum(c).over(so_far).cast(kind)
-    return start.union(steps).join(gained, "step", "left").select(
-        "delivery", "status", total("headers", "bigint").alias("headers_stored"), total("lines", "bigint").alias("lines_stored"),
-        total("gained", schemas.MONEY_SUM).alias("sales")).where("delivery is not null")
-
-
-def nightly_run(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Take the deliveries that have arrived since the last run, refresh the five sales reports, and report all deliveries so far.
-
-    ``store_dir`` is the folder that earlier nights left; by default a new store begins at the stored tables.
-    """
-    t = RetailTables(spark, tables_dir)
-    root = (store_dir or new_run_dir(spark, "nightly_run")).rstrip("/")
-    store, warehouse = BasketStore(spark, t.hdr, t.dtl, root), Warehouse(spark, root)
-    taken = take_new_deliveries(store, t.daily_hdr, t.daily_dtl, t.members, t.products)
-    if taken or not warehouse.exists("nightly_totals"):
-        write_reports(spark, SimpleNamespace(hdr=store.hdr(), dtl=store.dtl(), products=t.products), warehouse)
-        return warehouse.replace(running_totals(store), "nightly_totals")
-    return warehouse.read("nightly_totals")
-
-
 # ---------------------------------------------------------------- members
 
 def updated_members(members: DataFrame, files: DataFrame) -> DataFrame:
