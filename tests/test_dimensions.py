@@ -1,4 +1,4 @@
-"""Dimension loads: parsing, shifting, quarantine, and CSV binding by name."""
+"""Dimension loads: parsing, shifting and quarantine."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ from tillroll.plans.dimensions import (
     loaded_products,
     loaded_stores,
 )
-from tillroll.sources.csv import read_csv
-from tillroll.sources.workspace import new_run_dir
 
 
 def test_members_dates_shift_and_quarantine(spark):
@@ -77,11 +75,3 @@ def test_store_list_with_repeated_key_is_refused(spark):
         assert "repeated_keys" in str(e)
     else:
         raise AssertionError("a repeated store id must fail the load")
-
-
-def test_csv_columns_bind_by_name(spark):
-    path = new_run_dir(spark, "test-csv")
-    spark.createDataFrame([("East", "3", "e@example.test")], "city string, store_id string, email string") \
-        .coalesce(1).write.option("header", True).csv(path)
-    row = read_csv(spark, path, schemas.STORES).first()
-    assert (row["store_id"], row["city"], row["email"]) == (3, "East", "e@example.test")

@@ -8,8 +8,11 @@ import os
 from collections import Counter
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from table_checks import table_folders
 from tillroll import schemas
+from tillroll.functions.csv_text import csv_fields, csv_records
 from tillroll.plans.dimensions import loaded_members, loaded_products, refused_members, refused_products
 from tillroll.plans.landing import load_csv_files, load_landed
 from tillroll.sources.tables import RetailTables
@@ -57,6 +60,13 @@ def test_landed_files_bind_by_name_and_keep_what_does_not_fit(spark):
     assert warehouse.read("landed_refused").count() == 7
 
 
+def test_a_quote_inside_a_value_is_text(spark):
+    text = 'a,b\n5" pipe,1\n"6"" pipe, long\nand thin",2\n7" pipe,"x,y"\n"open,3\n'
+    files = spark.createDataFrame([(text,)], "content string").select(F.explode(csv_records(F.col("content"))).alias("r"))
+    got = [r[0] for r in files.select(csv_fields(F.col("r"))).collect()]
+    assert got == [["a", "b"], ['5" pipe', "1"], ['6" pipe, long\nand thin', "2"], ['7" pipe', "x,y"], ['"open', "3"]]
+
+
 def test_record_counts_match_a_plain_reader(spark, data_root):
     for folder in table_folders():
         if not os.path.exists(f"{data_root}/{folder}/landed_files.parquet"):

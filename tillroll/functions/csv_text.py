@@ -1,7 +1,7 @@
 """Comma-separated text held in a column: its records, and the fields of a record.
 
-Quoted values may hold commas, line breaks and doubled quotes.  Lines end in LF
-or CRLF; a leading byte-order mark and empty lines do not count.
+Quoted values may hold commas, line breaks and doubled quotes.  A quote opens a value
+only at its start; elsewhere (``5" pipe``) it is text.  Lines end in LF or CRLF; a leading byte-order mark and empty lines do not count.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RECORD = r'[^"\n]*+(?:"[^"]*+"[^"\n]*+)*+'
+_VALUE = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+_RECORD = f"{_VALUE}(?:,{_VALUE})*+"
 # Read with a comma put before the record, so that every field, empty or not, takes up text.
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
