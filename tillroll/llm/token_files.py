@@ -18,6 +18,7 @@ empty table gives no file.  Other columns are not written.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,11 +41,16 @@ SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 
 
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the place there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 class TokenWriter:
     """Writes documents one after the other into a token file and its file of document starts."""
 
     def __init__(self, folder: str, vocabulary: int, id_type: pa.DataType):
-        self.files, root = fs.FileSystem.from_uri(folder)
+        self.files, root = _located(folder)
         self.files.create_dir(root, recursive=True)
         self.path = f"{folder}/{uuid.uuid4().hex}"
         self.dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
@@ -84,7 +90,7 @@ class TokenWriter:
         self.sink.close()
         table = pa.table({"doc_id": pa.array(self.starts[0], self.id_type), "start": pa.array(self.starts[1], pa.int64()),
                           "n_tokens": pa.array(self.starts[2], pa.int64())})
-        _, path = fs.FileSystem.from_uri(f"{self.path}.docs.arrow")
+        _, path = _located(f"{self.path}.docs.arrow")
         with self.files.open_output_stream(path) as sink, pa.ipc.new_file(sink, table.schema) as writer:
             writer.write_table(table, max_chunksize=1 << 16)
 
@@ -93,7 +99,7 @@ class TokenFile:
     """Random access to the tokens, sequences and documents of a token file."""
 
     def __init__(self, path: str):
-        files, place = fs.FileSystem.from_uri(f"{path}.arrow")
+        files, place = _located(f"{path}.arrow")
         local = isinstance(files, fs.LocalFileSystem)
         self.reader = pa.ipc.open_file(pa.memory_map(place) if local else files.open_input_file(place))
         self.docs = pa.ipc.open_file(files.open_input_file(place.removesuffix(".arrow") + ".docs.arrow"))
