@@ -12,8 +12,6 @@ order in which they ran; a store kept by this job is not fed by a stream as well
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
