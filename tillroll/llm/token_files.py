@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
