@@ -125,7 +125,10 @@ def test_the_last_record_of_a_member_wins(spark):
     assert sorted(map(tuple, upkeep.updated_members(once, landed).collect())) == want
 
 
-def test_offers_equal_a_plain_version(spark):
+@pytest.mark.parametrize("lines, pairs", [(offers.BLOCK_LINES, offers.BLOCK_PAIRS), (100, 7)])
+def test_offers_equal_a_plain_version(spark, monkeypatch, lines, pairs):
+    monkeypatch.setattr(offers, "BLOCK_LINES", lines)
+    monkeypatch.setattr(offers, "BLOCK_PAIRS", pairs)
     baskets = {f"t{k}": {k % 3, 3 + k % 4, 7 + k % 2, 5} for k in range(60)}
     member = {t: (k % 7 if k % 5 else None) for k, t in enumerate(baskets)}
     hdr = spark.createDataFrame([(t, 1, m, OLD) for t, m in member.items()], schemas.TRAN_HDR)
@@ -147,3 +150,12 @@ def test_offers_equal_a_plain_version(spark):
         best = sorted((-round(s, 9), q) for q, s in score.items() if s > 0)[:2]
         want += [(m, rank, q, -s) for rank, (s, q) in enumerate(best, 1)]
     assert want and sorted((r[0], r[1], r[2], round(r[3], 9)) for r in got) == sorted(want)
+
+
+def test_purchases_meet_close_products_in_blocks(spark):
+    hdr, dtl = spark.createDataFrame([("t", 1, 7, OLD)], schemas.TRAN_HDR), spark.createDataFrame([("t", 3, 1, None, OLD)], schemas.TRAN_DTL)
+    affinity = spark.createDataFrame([(p, q, 0.5) for p in range(20) for q in range(20) if p != q], "product_id bigint, other bigint, affinity double")
+    got = offers.recommended(hdr, dtl, affinity, spark.range(20).toDF("product_id"))
+    # A join would make a row of each purchase and each product close to it.
+    assert "CoGroup" in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(7, k + 1, q, 0.5) for k, q in enumerate([0, 1, 2, 4, 5, 6, 7, 8, 9, 10])]

@@ -2,17 +2,20 @@
 
 Two products are close if baskets that hold one often hold the other.  A member's
 score for a product is the sum of its closeness to all products the member has
-bought: a sparse product table times the members' purchases.  The product table grows
-with the catalogue, not with the baskets, and is broadcast after a check of its size;
-purchases are spread by member once, and scores add up where they are.
+bought: the table of purchases times the table of close products.  Nearly every product
+is close to some purchase of a member, so the single terms of the sums are never rows.
+Both tables are cut into blocks, the purchases by member and the close products by the
+offered product; each pair of blocks is multiplied in one task, which keeps the best
+offers of each member, and the best of all blocks are ranked.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.analytics import PAIR_MIN_BASKETS, pair_counts
 from tillroll.plans.reports import catalogue
@@ -20,6 +23,9 @@ from tillroll.sources.tables import RetailTables
 from tillroll.sources.workspace import new_run_dir
 
 OFFERS = 10
+# Basket lines behind a block of purchases, and pairs of products in a block of close products (16 bytes each).
+BLOCK_LINES = 2_000_000
+BLOCK_PAIRS = 8_000_000
 
 
 def product_affinity(dtl: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> DataFrame:
@@ -35,17 +41,65 @@ def product_affinity(dtl: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> Dat
 
 def recommended(hdr: DataFrame, dtl: DataFrame, affinity: DataFrame, products: DataFrame, k: int = OFFERS) -> DataFrame:
     """The ``k`` best products of the catalogue ``products`` that each member has not bought: member_id, rank, product_id, score."""
+    n_members, n_offers = -(-dtl.count() // BLOCK_LINES) or 1, -(-affinity.count() // BLOCK_PAIRS) or 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     heads = hdr.where("member_id is not null").select("tran_id", "member_id")
-    bought = dtl.where("product_id is not null").select("tran_id", "product_id").join(heads, "tran_id").select("member_id", "product_id").distinct().repartition("member_id")
+    bought = dtl.where("product_id is not null").select("tran_id", "product_id").join(heads, "tran_id").select("member_id", "product_id").distinct()
+    bought = bought.select(dealt("member_id", n_members).alias("i"), every(n_offers).alias("j"), "member_id", "product_id")
     offered = affinity.join(F.broadcast(products.select(F.col("product_id").alias("other"))), "other")
-    scores = bought.join(broadcast_if_bounded(offered), "product_id").select("member_id", F.col("other").alias("product_id"), "affinity")
-    # What the member has bought joins the sums without an affinity, which rules the product out.
-    summed = scores.union(bought.select("member_id", "product_id", F.lit(None).cast("double"))).groupBy("member_id", "product_id").agg(
-        F.sum("affinity").alias("score"), F.bool_or(F.col("affinity").isNull()).alias("has"))
-    best = top_k_per_group(summed.where("not has and score > 0"), "member_id", [F.desc(F.round("score", 10)), F.asc("product_id")], k)
+    close = offered.groupBy(dealt("other", n_offers).alias("j"), "product_id").agg(F.sort_array(F.collect_list(F.struct("other", "affinity"))).alias("c"))
+    close = close.select(every(n_members).alias("i"), "j", "product_id", F.col("c.other").alias("others"), F.col("c.affinity").alias("affinities"))
+
+    def multiply(purchases: pd.DataFrame, close: pd.DataFrame) -> pd.DataFrame:
+        return best_offers(purchases, close, k)
+
+    offers = bought.groupBy("i", "j").cogroup(close.groupBy("i", "j")).applyInPandas(multiply, "member_id bigint, product_id bigint, score double")
+    best = top_k_per_group(offers, "member_id", [F.desc(F.round("score", 10)), F.asc("product_id")], k)
     return best.select("member_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
 
 
+def best_offers(purchases: pd.DataFrame, close: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best products not yet bought, per member: member_id, product_id, score.
+
+    ``purchases`` has distinct rows (member_id, product_id); ``close`` has, per
+    product_id, the arrays ``others`` and ``affinities``.
+    """
+    if purchases.empty or close.empty:
+        return pd.DataFrame({"member_id": [], "product_id": [], "score": []})
+    offers = np.unique(np.concatenate(close["others"].tolist()))
+    terms = {}
+    for product, others, affinities in zip(close["product_id"], close["others"], close["affinities"]):
+        places = np.searchsorted(offers, others)
+        if 4 * len(places) > len(offers):  # whole rows add up faster than scattered places
+            row = np.zeros(len(offers) + 1)
+            row[places] = affinities
+            places, affinities = slice(None), row
+        terms[product] = places, affinities
+
+    purchases = purchases.sort_values("member_id")
+    members, products = purchases["member_id"].to_numpy(), purchases["product_id"].to_numpy()
+    own = np.searchsorted(offers, products)
+    own[offers[np.minimum(own, len(offers) - 1)] != products] = len(offers)  # one place more, for products not on offer
+    starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
+    best, scores = [], []
+    for start, stop in zip(starts, np.append(starts[1:], len(members))):
+        score = np.zeros(len(offers) + 1)
+        for product in products[start:stop].tolist():
+            if product in terms:
+                places, affinities = terms[product]
+                score[places] += affinities
+        score[own[start:stop]] = 0
+        last = min(k, len(score))
+        least = np.partition(score, -last)[-last]
+        near = np.flatnonzero((score > 0) & (score >= least - 1e-9))  # scores that are equal once rounded
+        near = near[np.lexsort((near, -score[near].round(10)))[:k]]
+        best.append(near)
+        scores.append(score[near])
+    return pd.DataFrame({"member_id": np.repeat(members[starts], [len(b) for b in best]),
+                         "product_id": offers[np.concatenate(best)], "score": np.concatenate(scores)})
+
+
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each member, the ten products not yet bought that go best with what they buy."""
     t = RetailTables(spark, tables_dir)
