@@ -42,3 +42,17 @@ def test_small_batch_probes_large_table_through_a_broadcast(spark, data_root):
     small = t.hdr.limit(5)
     text = plan(flag_membership(small, "tran_id", t.hdr, "tran_id", "found"))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_partitions_follow_the_rows(spark, monkeypatch):
+    from tillroll.operators import joins
+
+    hdr = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "tran_id string, member_id bigint")
+    dtl = spark.createDataFrame([("a", 5), ("a", 5), ("b", 5), ("c", 5), ("c", 6)], "tran_id string, product_id bigint")
+    want = [(5, 2, 1, 0.5), (6, 1, 0, 0.0)]
+    few = analytics.repeat_rate(hdr, dtl)
+    assert "REPARTITION_BY_NUM" not in plan(few) and sorted(map(tuple, few.collect())) == want
+    monkeypatch.setattr(joins, "TASK_ROWS", 1)
+    dtl = dtl.union(dtl)  # ten rows, more than the session's eight partitions
+    many = analytics.repeat_rate(hdr, dtl)
+    assert plan(many).count("REPARTITION_BY_NUM") == 2 and sorted(map(tuple, many.collect())) == want

@@ -1,4 +1,4 @@
-"""Joins with a small side whose size is checked before it is broadcast."""
+"""Joins with a small side whose size is checked, and partitions whose number follows the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Most rows a dimension may have to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Rows of a few narrow columns that one task sorts and groups in memory (some hundred MB).
+TASK_ROWS = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -57,3 +59,14 @@ def rows_matching(big: DataFrame, key: str, small_keys: DataFrame, max_rows: int
     if keys.count() <= max_rows:
         return big.join(F.broadcast(keys), key, "left_semi")
     return big.join(keys, key, "left_semi")
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to partitions of about ``TASK_ROWS`` rows, given that it has at most ``rows``.
+
+    The session's number of shuffle partitions is fixed, so the rows of a task,
+    and its memory, grow with the data.  While that number suffices, ``df`` is
+    returned unchanged and the joins and groupings that follow plan their own shuffle.
+    """
+    n = -(-rows // TASK_ROWS)
+    return df.repartition(n, *keys) if n > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df

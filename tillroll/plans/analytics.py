@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum, half_up_mean
-from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.joins import broadcast_if_bounded, spread
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.dimensions import loaded_members
 from tillroll.plans.reports import baskets, catalogue, line_sums_per_basket, yearly_sales_by_member
@@ -141,12 +141,14 @@ def category_year_sales(products_raw: DataFrame, dtl: DataFrame) -> DataFrame:
 
 
 def repeat_rate(hdr: DataFrame, dtl: DataFrame) -> DataFrame:
+    rows = dtl.count()
     lines = dtl.where(F.col("tran_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "tran_id", "product_id"
     )
     members = hdr.where(F.col("member_id").isNotNull()).select("tran_id", "member_id")
-    bought = lines.join(members, "tran_id", "inner").distinct()
-    per_member = bought.groupBy("product_id", "member_id").agg(F.count(F.lit(1)).alias("n"))
+    bought = spread(lines, rows, "tran_id").join(members, "tran_id", "inner").distinct()
+    purchases = spread(bought.select("product_id", "member_id"), rows, "product_id", "member_id")
+    per_member = purchases.groupBy("product_id", "member_id").agg(F.count(F.lit(1)).alias("n"))
     out = per_member.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.sum((F.col("n") >= 2).cast("int")).alias("repeat_buyers"),

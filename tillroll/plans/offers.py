@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import spread
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.analytics import PAIR_MIN_BASKETS, pair_counts
 from tillroll.plans.reports import catalogue
@@ -41,11 +42,13 @@ def product_affinity(dtl: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> Dat
 
 def recommended(hdr: DataFrame, dtl: DataFrame, affinity: DataFrame, products: DataFrame, k: int = OFFERS) -> DataFrame:
     """The ``k`` best products of the catalogue ``products`` that each member has not bought: member_id, rank, product_id, score."""
-    n_members, n_offers = -(-dtl.count() // BLOCK_LINES) or 1, -(-affinity.count() // BLOCK_PAIRS) or 1
+    rows = dtl.count()
+    n_members, n_offers = -(-rows // BLOCK_LINES) or 1, -(-affinity.count() // BLOCK_PAIRS) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     heads = hdr.where("member_id is not null").select("tran_id", "member_id")
-    bought = dtl.where("product_id is not null").select("tran_id", "product_id").join(heads, "tran_id").select("member_id", "product_id").distinct()
+    lines = spread(dtl.where("product_id is not null").select("tran_id", "product_id"), rows, "tran_id")
+    bought = spread(lines.join(heads, "tran_id").select("member_id", "product_id"), rows, "member_id", "product_id").distinct()
     bought = bought.select(dealt("member_id", n_members).alias("i"), every(n_offers).alias("j"), "member_id", "product_id")
     offered = affinity.join(F.broadcast(products.select(F.col("product_id").alias("other"))), "other")
     close = offered.groupBy(dealt("other", n_offers).alias("j"), "product_id").agg(F.sort_array(F.collect_list(F.struct("other", "affinity"))).alias("c"))
