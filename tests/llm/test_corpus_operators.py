@@ -55,6 +55,11 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert [r["doc_id"] for r in line_dedup.without_emptied(table(spark, rows)).orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_lines_are_taken_out_once_for_each_document(spark):
+    plan = line_dedup.without_emptied(table(spark, [(1, prose(4, 40)), (2, prose(4, 40))]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_short_lines_go_if_they_are_equal(spark):
     rows = [(1, "Home\n}\nLog in\n12"), (2, "Home\n}\nLog on\n12"), (3, "Log in\n\nHome")]
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(table(spark, rows)).collect()}

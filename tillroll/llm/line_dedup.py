@@ -222,6 +222,10 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series(kept, dtype=object)
 
 
+# Spark repeats a deterministic function below a filter on its result, which takes a second worker a task.
+without_lines = without_lines.asNondeterministic()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, places): the places of each document's lines that an earlier line makes redundant."""
     hand_over_small_batches()
