@@ -24,7 +24,7 @@ from tillroll.llm import (
     token_files,
     toxicity,
 )
-from tillroll.llm.tokenizer import tokenizer_json
+from tillroll.llm.tokenizer import encoder, tokenizer_json
 from tillroll.sources.workspace import new_run_dir
 
 WORDS = "river stone market window garden paper silver morning bridge village carpet engine winter letter".split()
@@ -55,6 +55,21 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert [r["doc_id"] for r in line_dedup.without_emptied(table(spark, rows)).orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_a_definition_is_compared_once_and_not_for_every_text():
+    class Counted(str):
+        compared = 0
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            Counted.compared += 1
+            return str.__eq__(self, other)
+
+    definition = tokenizer_json(token_files.TOKENIZER)
+    known, copy = encoder(Counted(definition)), Counted(definition)
+    assert all(encoder(copy) is known for _ in range(5))
+    assert Counted.compared <= 1
+
+
 def test_lines_are_taken_out_once_for_each_document(spark):
     plan = line_dedup.without_emptied(table(spark, [(1, prose(4, 40)), (2, prose(4, 40))]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1

@@ -98,7 +98,16 @@ class ChunkEncoder(Recent):
         return chunk.encode() if self.drops_space else chunk
 
 
-@cache
+_encoder_of = cache(ChunkEncoder)
+_latest: list = [None, None]
+
+
 def encoder(definition: str) -> ChunkEncoder:
-    """This worker's encoder for a tokenizer definition."""
-    return ChunkEncoder(definition)
+    """This worker's encoder for a tokenizer definition.
+
+    Each task brings its own copy of the definition, which has megabytes; it is
+    compared with those known when it is new, not for every text.
+    """
+    if _latest[0] is not definition:
+        _latest[:] = definition, _encoder_of(definition)
+    return _latest[1]
