@@ -75,6 +75,17 @@ def test_lines_are_taken_out_once_for_each_document(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_lines_that_share_several_buckets_are_compared_once(spark, monkeypatch):
+    """Lines too unlike to be linked, each of which meets the first one in more than one bucket."""
+    lines, seen = [prose(20 + k, 40) for k in range(4)], []
+    hashed = sorted(r["h"] for r in line_dedup._lines(table(spark, list(enumerate(lines)))).select("h").collect())
+    met = spark.createDataFrame([(h, [1, 2, 3]) for h in hashed], "h bigint, keys array<bigint>")
+    between = line_dedup._links_between_groups
+    monkeypatch.setattr(line_dedup, "_links_between_groups", lambda members, *others: seen.append(members.count()) or between(members, *others))
+    assert line_dedup.line_groups(table(spark, list(enumerate(lines))), met).count() == 0
+    assert seen == [len(lines)]
+
+
 def test_short_lines_go_if_they_are_equal(spark):
     rows = [(1, "Home\n}\nLog in\n12"), (2, "Home\n}\nLog on\n12"), (3, "Log in\n\nHome")]
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(table(spark, rows)).collect()}

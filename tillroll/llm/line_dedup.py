@@ -2,10 +2,10 @@
 
 Two lines are alike if the sets of their character shingles have a Jaccard
 similarity of ``SIMILARITY`` or more.  Every line gets a MinHash signature, and
-lines that agree on a band of it share a bucket.  Each member of a bucket is
-checked exactly against the bucket's first line; where that leaves members
-outside the first line's group, those are compared with all others of the bucket,
-in blocks.  Distributed union-find joins the links, and of each group of lines
+lines that agree on a band of it share a bucket; buckets with the same first line
+are taken together.  Each member of a bucket is checked exactly against the
+bucket's first line; where that leaves members outside the first line's group,
+those are compared with all others of the bucket, in blocks.  Distributed union-find joins the links, and of each group of lines
 only the first one, by doc_id and place, stays.
 
 Lines with fewer visible characters than a shingle are alike only if they are equal;
@@ -113,7 +113,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _has_shingles() -> Column:
     """Whether a line is long enough to be like another one without being equal."""
-    return F.length(F.trim(F.translate("line", "\t\r\x0b\x0c", "    "))) >= SHINGLE_CHARS
+    return F.length(F.btrim("line", F.lit(" \t\r\x0b\x0c"))) >= SHINGLE_CHARS
 
 
 def _alike_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -130,10 +130,10 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     met = lines.select("h", F.explode("keys").alias("bucket"))
     shared = stored(met.groupBy("bucket").agg(F.min("h").alias("hub"), F.max("h").alias("last")).where("hub < last").drop("last"), "line-dedup")
-    members = stored(met.join(small_enough(shared), "bucket").distinct(), "line-dedup")
+    members = stored(met.join(small_enough(shared), "bucket").select("hub", "h").distinct(), "line-dedup")
     wanted = members.select("h").distinct()
     texts = stored(_lines(docs).select("h", "line").join(small_enough(wanted), "h").dropDuplicates(["h"]), "line-dedup")
-    links = stored(_alike_links(members.where("h <> hub").select(F.col("h").alias("a"), F.col("hub").alias("b")).distinct(), texts), "line-dedup")
+    links = stored(_alike_links(members.where("h <> hub").select(F.col("h").alias("a"), F.col("hub").alias("b")), texts), "line-dedup")
     groups = connected_components(links)
 
     more = stored(_links_between_groups(members, groups, texts), "line-dedup")
@@ -147,17 +147,17 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFram
     dealt to blocks, as are all lines, and each block of the former meets each of
     the latter.
     """
-    grouped = members.join(groups, members["h"] == groups["node"], "left").select("bucket", "h", F.coalesce("component", "h").alias("root"))
-    main = grouped.groupBy("bucket").agg(F.min_by("root", "h").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    left = grouped.join(main.where("low < high").drop("low", "high"), "bucket").withColumn("outside", F.col("root") != F.col("main"))
-    n_outside = left.groupBy("bucket").agg(F.count_if("outside").alias("n_outside"))
-    left = stored(left.join(n_outside, "bucket").select("bucket", "h", "root", "outside", *(
+    grouped = members.join(groups, members["h"] == groups["node"], "left").select("hub", "h", F.coalesce("component", "h").alias("root"))
+    main = grouped.groupBy("hub").agg(F.min_by("root", "h").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    left = grouped.join(main.where("low < high").drop("low", "high"), "hub").withColumn("outside", F.col("root") != F.col("main"))
+    n_outside = left.groupBy("hub").agg(F.count_if("outside").alias("n_outside"))
+    left = stored(left.join(n_outside, "hub").select("hub", "h", "root", "outside", *(
         F.ceil(F.col(n) / BLOCK).cast("int").alias(n) for n in ("n", "n_outside"))), "line-dedup")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     dealt = lambda n: F.pmod(F.xxhash64("h"), F.col(n)).cast("int")
-    rows = left.select("bucket", "h", "root", F.lit(False).alias("outside"), every("n_outside").alias("i"), dealt("n").alias("j")).union(
-        left.where("outside").select("bucket", "h", "root", "outside", dealt("n_outside").alias("i"), every("n").alias("j")))
-    met = rows.join(texts, "h").groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("root", "outside", "line")).alias("m"))
+    rows = left.select("hub", "h", "root", F.lit(False).alias("outside"), every("n_outside").alias("i"), dealt("n").alias("j")).union(
+        left.where("outside").select("hub", "h", "root", "outside", dealt("n_outside").alias("i"), every("n").alias("j")))
+    met = rows.join(texts, "h").groupBy("hub", "i", "j").agg(F.collect_list(F.struct("root", "outside", "line")).alias("m"))
     return met.select("m.root", "m.outside", "m.line").mapInPandas(_compare_blocks, "a bigint, b bigint").distinct()
 
 
@@ -171,7 +171,8 @@ def shingle_rows(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     line = np.repeat(np.arange(len(lines)), own)
     places = np.arange(len(line)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(own) + own, own)
     numbers = np.unique(codes[places], return_inverse=True)[1]
-    pairs = np.unique(line << 32 | numbers)
+    pairs = np.sort(line << 32 | numbers)
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
