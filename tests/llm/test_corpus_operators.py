@@ -24,6 +24,7 @@ from tillroll.llm import (
     token_files,
     toxicity,
 )
+from tillroll.llm.recent import Recent
 from tillroll.llm.tokenizer import encoder, tokenizer_json
 from tillroll.sources.workspace import new_run_dir
 
@@ -70,6 +71,34 @@ def test_a_definition_is_compared_once_and_not_for_every_text():
     assert Counted.compared <= 1
 
 
+def test_values_needed_once_do_not_displace_those_in_use():
+    class Lengths(Recent):
+        computed = 0
+
+        def compute(self, key):
+            self.computed += 1
+            return len(key)
+
+    lengths = Lengths(100)
+    assert [lengths["river"] for _ in range(3)] == [5, 5, 5]
+    for k in range(1000):
+        assert lengths[f"once {k}"] == len(f"once {k}")
+        assert len(lengths) + len(lengths.older) <= 300
+    assert lengths["river"] == 5 and lengths.computed == 1001
+    for k in range(1000):
+        assert lengths[f"twice {k}"] == lengths[f"twice {k}"] == len(f"twice {k}")
+        assert len(lengths) + len(lengths.older) <= 300
+
+
+def test_packing_plans_reach_spark_without_python_workers(spark, monkeypatch):
+    made, create = [], type(spark).createDataFrame
+    pieces = table(spark, ODD).selectExpr("doc_id", "0 AS piece", "cast(length(coalesce(text, '')) % 4096 + 1 AS bigint) AS length")
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **b: made.append(create(*a, **b)) or made[-1])
+    for rows in (pieces, pieces.limit(0)):
+        assert packing.packed(rows).count() == rows.count()
+    assert len(made) == 4 and all("PythonRDD" not in df._jdf.queryExecution().toRdd().toDebugString() for df in made)
+
+
 def test_lines_are_taken_out_once_for_each_document(spark):
     plan = line_dedup.without_emptied(table(spark, [(1, prose(4, 40)), (2, prose(4, 40))]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1

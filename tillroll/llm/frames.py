@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -35,6 +36,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, columns: list[str], rows: list[tuple[int, ...]]) -> DataFrame:
+    """Rows of whole numbers as a table that is part of the plan.
+
+    Rows given to Spark as Python objects are unpacked by Python workers on the
+    executors, which keep their memory for a while after; an Arrow table needs none.
+    """
+    values = zip(*rows) if rows else [()] * len(columns)
+    return spark.createDataFrame(pa.table({c: pa.array(v, pa.int64()) for c, v in zip(columns, values, strict=True)}))
+
+
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged (a shuffle join).
 

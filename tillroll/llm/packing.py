@@ -22,7 +22,7 @@ from bisect import bisect_left, bisect_right, insort
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import read_table, stored, text_udf
+from tillroll.llm.frames import read_table, small_table, stored, text_udf
 from tillroll.llm.tokenizer import encoder, tokenizer_json
 
 TOKENIZER = "word_bpe_49k.json"
@@ -155,7 +155,7 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     spark = pieces.sparkSession
     pieces = stored(pieces, "packing")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    groups = spark.createDataFrame([(n, c // NUMBERED_TOGETHER + 1) for n, c in counts.items()], "length long, _groups long")
+    groups = small_table(spark, ["length", "_groups"], [(n, c // NUMBERED_TOGETHER + 1) for n, c in counts.items()])
     dealt = pieces.join(F.broadcast(groups), "length").withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), "_groups")).drop("_groups")
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -163,7 +163,7 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     number = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece")) - 1
     numbered = dealt.withColumn("_number", number).join(F.broadcast(sizes), ["length", "_group"]).withColumn(
         "_number", F.col("_number") + F.col("_before"))
-    plan = spark.createDataFrame(placements(counts, capacity), "length long, _from long, _to long, _each long, _sequence long, _offset long")
+    plan = small_table(spark, ["length", "_from", "_to", "_each", "_sequence", "_offset"], placements(counts, capacity))
     inside = F.col("_number") - F.col("_from")
     return numbered.join(F.broadcast(plan), "length").where("_number >= _from and _number < _to").select(
         *pieces.columns, (F.col("_sequence") + F.floor(inside / F.col("_each"))).alias("sequence_id"),

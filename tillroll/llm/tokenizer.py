@@ -19,8 +19,8 @@ from functools import cache
 
 from tillroll.llm.recent import Recent
 
-# Chunks in each of the two generations that a worker remembers, at some 200 bytes each.
-CACHE_CHUNKS = 200_000
+# Chunks in use that a worker remembers, besides twice as many newer ones, at some 200 bytes each.
+CACHE_CHUNKS = 60_000
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIMPLE = re.compile(rf"( ?[{_LATIN}]+)?([!-/:-@\[-`{{-~]*)")
 # A mark right behind a letter: the marks begin a pre-token of their own, so a space may go between.
